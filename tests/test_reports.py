@@ -1,0 +1,28 @@
+import pytest
+
+from compare import assert_same
+from conftest import duck
+from syncframe.jobs import reports as J
+
+ORACLE_CHECKED = [
+    "hours_by_person_project",
+    "daily_hours_by_user",
+    "weekly_hours_by_person",
+    "revenue_cost_by_project_month",
+    "hours_by_tag",
+]
+
+
+@pytest.mark.parametrize("name", ORACLE_CHECKED)
+def test_report_matches_reference_sql(spark, sf_mid, name):
+    df = getattr(J, name)(spark, sf_mid)
+    assert_same(df, duck(sf_mid), getattr(J, name.upper() + "_SQL"))
+
+
+def test_hours_by_person_project_keeps_unmatched_under_null(spark, sf_small):
+    df = J.hours_by_person_project(spark, sf_small)
+    rows = df.collect()
+    assert any(r.plan_person_id is None for r in rows)
+    assert any(r.plan_project_id is None for r in rows)
+    keys = [(r.plan_person_id, r.plan_project_id) for r in rows]
+    assert len(keys) == len(set(keys))
