@@ -18,6 +18,7 @@ from syncframe.operators.lookup import build_person_lookup, build_project_lookup
 from syncframe.operators.lookup import lookup_person as join_person
 from syncframe.operators.lookup import lookup_project as join_project
 from syncframe.sources.landed import distinct_landings
+from syncframe.sources.report_pages import scan_report_pages as scan_pages
 
 
 def _rows(spark: SparkSession, tables_dir: str, table: str = "time_entries") -> DataFrame:
@@ -179,6 +180,11 @@ def lookup_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scan_report_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows a paging reader consumes from each report pull, in report order."""
+    return scan_pages(_rows(spark, tables_dir))
+
+
 def build_person_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_person_lookup(landing(spark, tables_dir).people)
 
@@ -269,3 +275,18 @@ SELECT pull_id, page, pos, projectName AS project_name, lk.id AS plan_project_id
        lk.id IS NOT NULL AS project_matched_by_name
 FROM {_LANDED} t LEFT JOIN lk ON lk.key = t.projectName
 """
+
+SCAN_REPORT_PAGES_SQL = f"""
+WITH rows AS {_LANDED},
+pages AS (
+    SELECT pull_id, page, count(*) AS n,
+           row_number() OVER (PARTITION BY pull_id ORDER BY page) AS rk,
+           COALESCE(sum(CASE WHEN count(*) < 1000 THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY pull_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS short_before
+    FROM rows GROUP BY pull_id, page
+),
+kept AS (SELECT r.* FROM rows r JOIN pages p USING (pull_id, page) WHERE p.page = p.rk AND p.short_before = 0)
+SELECT pull_id, page, pos, row_number() OVER (PARTITION BY pull_id ORDER BY page, pos) AS seq,
+       COALESCE(NULLIF(_id, ''), id, '') AS entry_key, timeInterval.start AS start
+FROM kept
+"""

@@ -17,6 +17,7 @@ from syncframe.operators.dedup import dedup_keep_latest
 from syncframe.operators.entries import flatten_entries
 from syncframe.operators.merge import merge_classes, merge_upsert as upsert, refresh_rows
 from syncframe.plans import sync as S
+from syncframe.plans.runs import sync_all as run_all
 from syncframe.plans.time_entries import ARRIVAL
 from syncframe.session import run_dir
 from syncframe.sinks.tables import TableStore
@@ -171,3 +172,8 @@ def merge_counts_per_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = raw.select(F.to_date("pulled_at").alias("pull_date"), C.entry_key().alias("entry_id")).distinct()
     counts = Q.replay_counts(staged, "pull_date", "entry_id")
     return counts.select("pull_date", "inserted", "updated", "untouched", "target_rows")
+
+
+def sync_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed feed, once per run date, in list order; rows submitted per feed and run."""
+    return run_all(spark, landing(spark, tables_dir), _store(spark, "sync-all"), RUN_CLOCK)

@@ -81,17 +81,22 @@ def apply_pull(
     compact: bool = False,
     full_refresh: bool = False,
     conform: bool = False,
+    rows: int | None = None,
 ) -> PullResult:
     """One run against one target. ``staged`` must already be one row per key.
 
     An empty pull changes nothing. With ``full_refresh`` the target's rows are
     replaced by the staged rows, keeping the target's columns; the new rows
-    are written before the old version stops being current.
+    are written before the old version stops being current. ``rows``, when
+    the caller already knows how many rows the pull stages, saves a count.
     """
+    if rows == 0:
+        return PullResult(0)
     stg = staging_name(name)
     staging = store.write(stg, staged)
     store.release_superseded(stg)
-    rows = staging.count()
+    if rows is None:
+        rows = staging.count()
     if rows == 0:
         return PullResult(0)
     if not store.exists(name):
