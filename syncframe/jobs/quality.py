@@ -15,6 +15,7 @@ from syncframe.operators.dedup import duplicate_positions as repeat_positions
 from syncframe.operators.dedup import duplicate_stats as dup_stats
 from syncframe.operators.dedup import top_one
 from syncframe.operators.entries import flatten_entries, link_entries
+from syncframe.operators.model import score, train
 from syncframe.plans.time_entries import dated_lookups, with_pull_date
 from syncframe.sources.landed import LANDING_COLUMNS, TIME_ENTRY_FIELDS, distinct_landings
 
@@ -300,3 +301,15 @@ SELECT entry_id, start_date, first_seen, CAST(first_seen - start_date AS INTEGER
                                ORDER BY pulled_at, pull_id, page, pos) = 1)
 WHERE first_seen - start_date > 16
 """
+
+
+def predict_billable_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the missing billable flag of current entries; ids ending in 'f' are held out from training."""
+    cur = _latest_pull_rows(_rows(spark, tables_dir)).where(C.entry_key_or_null().isNotNull())
+    held = F.col("entry_id").endswith("f")
+    labelled = cur.where(F.col("billable").isNotNull())
+    model = train(labelled.where(~held))
+    targets = cur.where(F.col("billable").isNull() | held).withColumn(
+        "held_out", F.col("billable").isNotNull()
+    )
+    return score(targets, model).select("entry_id", "held_out", "predicted")
