@@ -47,9 +47,9 @@ def sf_mid() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(_data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(_data_root(), "odd")
-    ) else os.path.join(_data_root(), "odd")
+    # The small copy with nulls, repeated rows and repeated keys sits beside
+    # the scale-factor folders.
+    return os.path.join(_data_root(), "odd")
 
 
 TABLES = ("time_entries", "people", "projects", "assignments", "time_offs", "roles", "holidays",
