@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from syncframe.functions import columns as C
 from syncframe.jobs.common import current_feed, current_time_entries, landing
 from syncframe.operators import planning as PL
+from syncframe.operators.anomalies import anomalous_entries
+from syncframe.operators.anomalies import forecast_project_hours as forecast_hours
 
 # The work dates the landed history covers, and its months.
 WORK_START = "2025-01-01"
@@ -71,3 +73,13 @@ def resolve_person_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "node", F.col("label").alias("identity"), F.coalesce("people_in_identity", F.lit(0)).cast("bigint").alias("people_in_identity")
     )
+
+
+def detect_anomalous_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries whose duration, start hour or billed rate is far from that user's usual on that project."""
+    return anomalous_entries(current_time_entries(spark, tables_dir))
+
+
+def forecast_project_hours(spark: SparkSession, tables_dir: str, last_week: str = "2025-06-23") -> DataFrame:
+    """Weekly hours per planning project for the four weeks after the history ends."""
+    return forecast_hours(current_time_entries(spark, tables_dir), current_feed(spark, tables_dir, "assignments"), last_week)
