@@ -153,3 +153,22 @@ class TableStore:
         if not self._fs.exists(base):
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(base) if s.isDirectory())
+
+
+def recovery_report(store: TableStore) -> DataFrame:
+    """Start-up check of every table: the version readers use and the interrupted writes they skip.
+
+    A rewrite that stopped before its commit marker leaves an incomplete
+    version folder; readers already fall back to the newest committed
+    version, so recovering the previous copy needs no rename. The report
+    lists, per table, the current version, its row count and the skipped
+    versions, so a run can log what it recovered before any sync starts.
+    """
+    rows = []
+    for name in store.tables():
+        current = store.current_version(name)
+        skipped = store.incomplete_versions(name)
+        count = store.read(name).count() if current is not None else None
+        rows.append((name, current, count, skipped, bool(skipped) and current is not None))
+    schema = "table string, current_version int, rows bigint, skipped_versions array<int>, recovered boolean"
+    return store.spark.createDataFrame(rows, schema)
