@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from syncframe.functions import columns as C
 from syncframe.jobs.common import RUN_CLOCK, current_time_entries, landing
-from syncframe.jobs.sql_parts import FLAT_SELECT, hours_sql, hundredths_sql
+from syncframe.jobs.sql_parts import DATED_LOOKUPS_CTE, FLAT_SELECT, hours_sql, hundredths_sql
 from syncframe.operators import history as H
 from syncframe.operators import quality as Q
 from syncframe.operators.dedup import dedup_keep_latest as keep_latest
@@ -313,3 +313,20 @@ def predict_billable_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
         "held_out", F.col("billable").isNotNull()
     )
     return score(targets, model).select("entry_id", "held_out", "predicted")
+
+MATCH_RATES_SQL = f"""
+WITH {DATED_LOOKUPS_CTE},
+rows AS (SELECT pull_id, CAST(pulled_at AS DATE) AS pull_date, userEmail, projectName FROM {_LANDED}),
+linked AS (
+    SELECT r.pull_id, pl.id IS NOT NULL AS pm, jl.id IS NOT NULL AS jm
+    FROM rows r
+    LEFT JOIN person_lk pl ON pl.pull_date = r.pull_date AND pl.key = r.userEmail
+    LEFT JOIN project_lk jl ON jl.pull_date = r.pull_date AND jl.key = r.projectName
+)
+SELECT pull_id, count(*) AS rows,
+       CAST(count_if(pm) AS BIGINT) AS people_matched, CAST(count(*) - count_if(pm) AS BIGINT) AS people_unmatched,
+       100.0 * count_if(pm) / count(*) AS people_pct,
+       CAST(count_if(jm) AS BIGINT) AS projects_matched, CAST(count(*) - count_if(jm) AS BIGINT) AS projects_unmatched,
+       100.0 * count_if(jm) / count(*) AS projects_pct
+FROM linked GROUP BY pull_id
+"""

@@ -177,3 +177,24 @@ def merge_counts_per_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sync_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed feed, once per run date, in list order; rows submitted per feed and run."""
     return run_all(spark, landing(spark, tables_dir), _store(spark, "sync-all"), RUN_CLOCK)
+
+
+# Reference SQL (DuckDB) over the landed tables.
+MERGE_MATCH_SQL = """
+WITH t AS (SELECT DISTINCT id FROM projects WHERE pulled_at < TIMESTAMPTZ '2025-04-01 00:00:00+00' AND id IS NOT NULL),
+     s AS (SELECT DISTINCT id FROM projects WHERE pulled_at >= TIMESTAMPTZ '2025-04-01 00:00:00+00' AND id IS NOT NULL)
+SELECT COALESCE(s.id, t.id) AS id,
+       CASE WHEN t.id IS NOT NULL AND s.id IS NOT NULL THEN 'matched' WHEN s.id IS NOT NULL THEN 'new' ELSE 'untouched' END
+           AS match_class
+FROM t FULL OUTER JOIN s ON t.id = s.id
+"""
+
+MERGE_MATCH_NULL_SAFE_SQL = """
+WITH t AS (SELECT DISTINCT _id FROM time_entries WHERE pulled_at < TIMESTAMPTZ '2025-04-01 00:00:00+00'),
+     s AS (SELECT DISTINCT _id FROM time_entries
+           WHERE pulled_at >= TIMESTAMPTZ '2025-04-01 00:00:00+00' AND _id IS NOT NULL)
+SELECT COALESCE(s._id, t._id) AS _id,
+       CASE WHEN t._id IS NOT NULL AND s._id IS NOT NULL THEN 'matched'
+            WHEN s._id IS NOT NULL THEN 'new' ELSE 'untouched' END AS match_class
+FROM t FULL OUTER JOIN s ON t._id IS NOT DISTINCT FROM s._id AND s._id IS NOT NULL
+"""

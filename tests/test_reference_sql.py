@@ -4,10 +4,10 @@ import pytest
 
 from compare import assert_same
 from conftest import duck
-from syncframe.jobs import entries, quality, reports
+from syncframe.jobs import entries, quality, reports, sync
 
 CASES = []
-for module in (entries, quality, reports):
+for module in (entries, quality, reports, sync):
     for attr in dir(module):
         if attr.endswith("_SQL") and not attr.startswith("_"):
             name = attr[: -len("_SQL")].lower()
