@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from syncframe.llm.storage import stored
 from syncframe.operators.components import connected_components
 
+#: Tells which of the given positions are similar to one position.
+Similar = Callable[[int, np.ndarray], np.ndarray]
+
 #: Members of one key that are compared in one piece; larger keys are cut into a grid of pieces.
 PIECE = 2048
 
@@ -28,56 +31,25 @@ def shared_keys(members: DataFrame) -> DataFrame:
     )
 
 
-def link_groups(
-    buckets: DataFrame,
-    sketches: DataFrame,
-    closeness: Callable[[np.ndarray, int], np.ndarray],
-    confirm: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Connected components under a similarity that ``confirm`` decides exactly.
-
-    ``buckets`` comes from :func:`shared_keys`; two similar ids must share a
-    key there. ``sketches`` holds (id, sketch) with sketches of one length.
-    ``closeness(matrix, i)`` scores all sketches against the i-th and gives a
-    negative score only to those that can't be similar. ``confirm`` takes
-    (a, b) pairs and returns those that are similar.
-
-    First every id is tested against its keys' hubs. That joins most of a
-    large group with one pair per member. Then only ids that still lie in
-    different components of one key are compared, nearest first; the number of
-    partners per id grows until no possible pair is left, so no link that
-    could join two components is missed. Returns (node, root) like
-    :func:`connected_components`.
+def link_groups(buckets: DataFrame, measured: DataFrame, prepare: Callable[[list[bytes]], Similar]) -> DataFrame:
+    """Connected components under an exact similarity, over (key, id, hub) rows of :func:`shared_keys`.
+
+    Two similar ids must share a key. ``measured`` has one row for each
+    distinct (hub, id) of the buckets, the hubs themselves included: whether
+    the two are ``similar``, and a ``payload`` from which ids of one hub can be
+    compared with each other. ``prepare`` takes payloads of one hub and returns
+    a function that tells which of some positions are similar to a given one.
+
+    The hubs' links join most of a large group with one pair per member. Only
+    keys whose ids still lie in different components are looked at again. Their
+    ids are compared inside the task, and just the links that join components
+    leave it: at most one per id, however large the group. Returns
+    (node, root) like :func:`connected_components`.
     """
-    tested = stored(
-        buckets.where(F.col("id") != F.col("hub")).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(),
-        "hub-pairs",
-    )
-    links = stored(confirm(tested), "links")
+    links = measured.where("similar").select("hub", "id")
     roots = connected_components(links)
-    width = 4
-    while True:
-        found = stored(_open_pairs(buckets, roots, sketches, closeness, width), "open-pairs")
-        pairs = found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "new-pairs")
-        width *= 8
-        if pairs.isEmpty():
-            if found.where("more").isEmpty():
-                return roots
-            continue
-        more = stored(confirm(pairs), "links")
-        tested = tested.unionByName(pairs)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            roots = connected_components(links)
-
-
-def _open_pairs(
-    buckets: DataFrame, roots: DataFrame, sketches: DataFrame, closeness: Callable, width: int
-) -> DataFrame:
-    """Possible pairs of one key whose ids lie in different components, the ``width`` nearest for each id."""
     labelled = buckets.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.coalesce("root", "id").alias("root")
+        "key", "hub", "id", F.coalesce("root", "id").alias("root")
     )
     split = (
         labelled.groupBy("key")
@@ -90,30 +62,31 @@ def _open_pairs(
     pieces = (
         labelled.distinct()
         .join(split, "key")
-        .join(sketches, "id")
-        .select("key", "id", "root", "sketch", block.alias("block"), other.alias("other"))
-        .select("key", "id", "root", "sketch", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"))
+        .join(measured.select("hub", "id", "payload"), ["hub", "id"])
+        .select("key", "id", "root", "payload", block.alias("block"), other.alias("other"))
+        .select("key", "id", "root", "payload", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"))
     )
     columns = ["key", "p", "q"]
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join_components(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
         for piece in _runs(frames, columns):
-            ids, labels = piece["id"].to_numpy(), piece["root"].to_numpy()
-            matrix = np.frombuffer(b"".join(piece["sketch"]), np.uint8).reshape(len(ids), -1)
-            for i in range(len(ids)):
-                score = closeness(matrix, i)
-                near = np.flatnonzero((labels != labels[i]) & (score >= 0))
-                if not len(near):
-                    continue
-                more = len(near) > width
-                if more:
-                    near = near[np.argpartition(-score[near], width)[:width]]
-                yield pd.DataFrame(
-                    {"a": np.minimum(ids[i], ids[near]), "b": np.maximum(ids[i], ids[near]), "more": more}
-                )
+            ids, labels = piece["id"].to_numpy(), piece["root"].to_numpy().copy()
+            similar = prepare(list(piece["payload"]))
+            for i in range(len(ids) - 1):
+                others = i + 1 + np.flatnonzero(labels[i + 1 :] != labels[i])
+                if len(others):
+                    for j in others[similar(i, others)]:
+                        if labels[j] != labels[i]:
+                            found.append((ids[i], ids[j]))
+                            labels[labels == labels[j]] = labels[i]
+        yield pd.DataFrame(found, columns=["hub", "id"], dtype="int64")
 
     laid = pieces.repartition(*columns).sortWithinPartitions(*columns)
-    return laid.mapInPandas(compare, "a bigint, b bigint, more boolean")
+    more = stored(laid.mapInPandas(join_components, "hub bigint, id bigint"), "links")
+    if more.isEmpty():
+        return roots
+    return connected_components(roots.select("root", "node").union(more))
 
 
 def _runs(frames: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:

@@ -7,13 +7,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.llm.bytes import byte_class, mixed, powers, slices, utf8, windows, words
-from syncframe.llm.linking import link_groups, shared_keys
+from syncframe.llm.linking import Similar, link_groups, shared_keys
 from syncframe.llm.storage import stored
 
 #: Everything but white space belongs to a word.
@@ -32,9 +31,7 @@ _SHIFTS = (mixed(np.arange(1000, 1000 + BANDS * ROWS, dtype=np.uint64)) >> np.ui
 #: How many of the two packed values agree, by the XOR of two signature bytes.
 _AGREEING = np.array([(b >> BITS == 0) + (b & (2**BITS - 1) == 0) for b in range(256)], np.uint8)
 
-SIGNATURE_SCHEMA = (
-    "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, bands array<bigint>, sketch binary"
-)
+SIGNATURE_SCHEMA = "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, bands array<bigint>"
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -51,21 +48,25 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat(values * a + b, heads) for a, b in zip(_FACTORS, _SHIFTS)], axis=1)
 
 
+def packed_bits(low: np.ndarray) -> np.ndarray:
+    """The low bits of all minima, two of them to a byte."""
+    bits = (low & np.uint32(2**BITS - 1)).astype(np.uint8)
+    return (bits[:, 0::2] << BITS) | bits[:, 1::2]
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     scale = powers(ROWS + 1)[1:]
     for part in slices(batches):
         sets = shingle_sets(part.column("text"))
         sizes = np.array([len(s) for s in sets], np.int64)
         full = sizes > 0
-        bands, packed = [None] * len(sets), [None] * len(sets)
+        bands = [None] * len(sets)
         if full.any():
             low = minima([s for s in sets if len(s)])
             keys = (low.reshape(len(low), BANDS, ROWS).astype(np.uint64) * scale).sum(axis=2, dtype=np.uint64)
             keys = mixed(keys + np.arange(BANDS, dtype=np.uint64) * powers(2)[1]).view(np.int64)
-            bits = (low & np.uint32(2**BITS - 1)).astype(np.uint8)
-            bits = (bits[:, 0::2] << BITS) | bits[:, 1::2]
-            for i, k, b in zip(np.flatnonzero(full), keys, bits):
-                bands[i], packed[i] = k, b.tobytes()
+            for i, k in zip(np.flatnonzero(full), keys):
+                bands[i] = k
         digests = [[int(s.sum(dtype=np.uint64).view(np.int64)), int(mixed(s).sum(dtype=np.uint64).view(np.int64))] for s in sets]
         yield pa.RecordBatch.from_arrays(
             [
@@ -74,17 +75,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([d[0] for d in digests], pa.int64()),
                 pa.array([d[1] for d in digests], pa.int64()),
                 pa.array(bands, pa.list_(pa.int64())),
-                pa.array(packed, pa.binary()),
             ],
-            names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands", "sketch"],
+            names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
         )
 
 
-def closeness(matrix: np.ndarray, i: int, least: float) -> np.ndarray:
-    """Estimated similarity of the i-th signature with all, less the least that counts as possible."""
-    return estimate(matrix, matrix[i]) - least
-
-
 def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Similarity from the share of agreeing low bits, corrected for chance agreement."""
     chance = 2.0**-BITS
@@ -103,11 +98,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     Equal sets form one class whose smallest document stands for it, so exact
     copies cost no pairs. Other columns of ``docs`` are ignored.
 
-    Candidates share a band of minima; their signatures' low bits dismiss
-    those far under the threshold, and full sets decide on the rest.
+    Candidates share a band of minima. Signatures' low bits dismiss those far
+    under the threshold, and full sets decide on the rest.
     """
-    share = percent / 100
-    least = share - MARGIN * (share * (1 - share) / (BANDS * ROWS)) ** 0.5 - 2.0**-BITS / 10
     texts = docs.select("doc_id", "text")
     features = stored(texts.mapInArrow(_signatures, SIGNATURE_SCHEMA), "signatures")
     digests = ["digest_a", "digest_b", "n_shingles"]
@@ -118,17 +111,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"))
     )
     buckets = stored(shared_keys(members), "shared-bands")
-    ids = buckets.select("id").distinct()
-    sketches = stored(features.select(F.col("doc_id").alias("id"), "sketch").join(ids, "id", "left_semi"), "sketches")
-    contents = stored(texts.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi"), "candidate-texts")
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        signed = _beside(pairs, sketches, "sketch").mapInPandas(
-            partial(_possible, least=least), "a bigint, b bigint"
-        )
-        return _beside(signed, contents, "text").mapInArrow(partial(_confirmed, percent=percent), "a bigint, b bigint")
-
-    roots = link_groups(buckets, sketches, partial(closeness, least=least), confirm)
+    ids = buckets.select(F.col("id").alias("doc_id")).distinct()
+    contents = stored(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
+    pairs = buckets.select("hub", "id").distinct()
+    beside = pairs.join(contents.toDF("hub", "left"), "hub").join(contents.toDF("id", "right"), "id")
+    measured = beside.select("hub", "id", "left", "right").mapInArrow(
+        partial(_measured, percent=percent), "hub bigint, id bigint, similar boolean, payload binary"
+    )
+    roots = link_groups(buckets, stored(measured, "measured-pairs"), partial(comparer, percent=percent))
     classes = features.select("doc_id", *digests).join(firsts, digests, "left")
     component = F.coalesce("root", "first", "doc_id")
     return classes.join(roots.withColumnRenamed("node", "first"), "first", "left").select(
@@ -136,27 +126,50 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
-def _beside(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Put the column's values for both ids of each pair beside them, as ``left`` and ``right``."""
-    left = table.select(F.col("id").alias("a"), F.col(column).alias("left"))
-    right = table.select(F.col("id").alias("b"), F.col(column).alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-
+def _measured(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare full sets, and keep for each document its size, its difference to the hub and its signature."""
+    for part in slices(batches, "left"):
+        hubs, sets = shingle_sets(part.column("left")), shingle_sets(part.column("right"))
+        similar, payloads = [], []
+        for hub, own, bits in zip(hubs, sets, packed_bits(minima(sets))):
+            apart = np.setxor1d(hub, own, assume_unique=True)
+            both = len(hub) + len(own)
+            similar.append(100 * (both - len(apart)) >= percent * (both + len(apart)))
+            payloads.append(np.int64(len(own)).tobytes() + apart.tobytes() + bits.tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [part.column("hub"), part.column("id"), pa.array(similar), pa.array(payloads, pa.binary())],
+            names=["hub", "id", "similar", "payload"],
+        )
 
-def _possible(frames: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        if len(frame):
-            left, right = (np.frombuffer(b"".join(frame[c]), np.uint8).reshape(len(frame), -1) for c in ("left", "right"))
-            yield frame.loc[estimate(left, right) >= least, ["a", "b"]]
 
+def comparer(payloads: list[bytes], percent: int) -> Similar:
+    """Compare documents of one hub: first by their signatures' bits, then exactly by their differences to the hub.
 
-def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "left"):
-        keep = []
-        for x, y in zip(shingle_sets(part.column("left")), shingle_sets(part.column("right"))):
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * common >= percent * (len(x) + len(y) - common))
-        yield part.select(["a", "b"]).filter(pa.array(keep))
+    Two sets differ in those shingles that just one of them has different from the hub.
+    """
+    width = BANDS * ROWS * BITS // 8
+    bits = np.frombuffer(b"".join(p[-width:] for p in payloads), np.uint8).reshape(len(payloads), width)
+    sizes = np.frombuffer(b"".join(p[:8] for p in payloads), np.int64)
+    apart = [np.frombuffer(p[8:-width], np.uint64) for p in payloads]
+    share = percent / 100
+    least = share - MARGIN * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
+
+    def similar(i: int, others: np.ndarray) -> np.ndarray:
+        possible = np.flatnonzero(estimate(bits[others], bits[i]) >= least)
+        result = np.zeros(len(others), bool)
+        if len(possible):
+            near = [apart[j] for j in others[possible]]
+            lengths = np.array([len(x) for x in near])
+            among = np.concatenate([np.isin(np.concatenate(near), apart[i]), [False]])
+            ends = np.cumsum(lengths)
+            counts = np.concatenate([[0], np.cumsum(among)])
+            common = counts[ends] - counts[ends - lengths]
+            differ = lengths + len(apart[i]) - 2 * common
+            both = sizes[others[possible]] + sizes[i]
+            result[possible] = 100 * (both - differ) >= percent * (both + differ)
+        return result
+
+    return similar
 
 
 def deduplicated(docs: DataFrame, percent: int = 80) -> DataFrame:
