@@ -58,8 +58,10 @@ def matches(docs: DataFrame) -> DataFrame:
     Positions count characters. ``before`` is the lower-cased word in front.
     The text between matches gives their places, so nothing is searched twice.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", text.alias("text"), *[F.regexp_extract_all(text, F.lit(p), 0).alias(k) for k, p in PATTERNS.items()])
+    # Every format has a digit or an @ sign; this plain test spares most texts the costly patterns.
+    found = docs.where(F.col("text").rlike("[0-9@]")).select(
+        "doc_id", "text", *[F.regexp_extract_all("text", F.lit(p), 0).alias(k) for k, p in PATTERNS.items()]
+    )
 
     def located(kind: str, pattern: str) -> Column:
         both = F.arrays_zip(F.split("text", pattern, -1).alias("gap"), F.col(kind).alias("match"))
