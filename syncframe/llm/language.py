@@ -143,6 +143,8 @@ class LanguageModels:
         self.logs = self._logs(self.known)
 
     def _logs(self, keys: np.ndarray) -> np.ndarray:
+        if not self.models:
+            return np.zeros((len(keys), 0), np.float32)
         return np.stack([np.log(m.probability(keys)) for m in self.models], axis=1).astype(np.float32)
 
     def entropies(self, keys: np.ndarray, first: np.ndarray) -> np.ndarray:
