@@ -68,7 +68,7 @@ def forecast_project_hours(
     The history rate is the mean of the project's last ``history_weeks``
     weekly totals (weeks without entries count as zero). When assignments plan
     hours for a forecast week, the forecast is the mean of the two; otherwise
-    it is the history rate alone.
+    it is the history rate alone. Projects that are only planned have no history hours.
     """
     end = F.to_date(F.lit(last_week))
     start = F.date_sub(end, 7 * (history_weeks - 1))
@@ -80,7 +80,9 @@ def forecast_project_hours(
         .agg((sum_hours() / F.lit(float(history_weeks))).alias("history_hours"))
     )
     weeks = F.sequence(F.date_add(end, 7), F.date_add(end, 7 * weeks_ahead), F.expr("INTERVAL 7 DAYS"))
-    days = assignments.where(F.col("endDate") >= F.col("startDate")).select(
+    ahead = F.date_add(end, 7), F.date_add(end, 7 * weeks_ahead + 6)
+    overlapping = (F.col("endDate") >= F.greatest(F.col("startDate"), ahead[0])) & (F.col("startDate") <= ahead[1])
+    days = assignments.where(overlapping).select(
         F.col("projectId").alias("project_id"), "minutesPerDay",
         F.explode(F.sequence(F.greatest("startDate", F.date_add(end, 7)),
                              F.least("endDate", F.date_add(end, 7 * weeks_ahead + 6)))).alias("day"),
@@ -88,7 +90,8 @@ def forecast_project_hours(
     planned = days.groupBy("project_id", F.trunc("day", "week").alias("week_start")).agg(
         (F.sum("minutesPerDay") / 60.0).alias("planned_hours")
     )
-    grid = weekly.select("project_id", "history_hours", F.explode(weeks).alias("week_start"))
+    projects = weekly.join(planned.select("project_id").distinct(), "project_id", "full_outer")
+    grid = projects.select("project_id", F.coalesce("history_hours", F.lit(0.0)).alias("history_hours"), F.explode(weeks).alias("week_start"))
     out = grid.join(planned, ["project_id", "week_start"], "left")
     forecast = F.when(F.col("planned_hours").isNotNull(), (F.col("history_hours") + F.col("planned_hours")) / 2.0).otherwise(
         F.col("history_hours")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NullType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NullType, NumericType, StructField, StructType
 
 from syncframe.operators.entries import conform_to_schema
 
@@ -59,6 +59,19 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(prefix + c) for c in df.columns])
 
 
+def _widened(target: DataFrame, staging: DataFrame, name: str, staged_type: DataType) -> DataFrame:
+    """The target, able to take the staged values of a column whose type differs without changing them."""
+    kind = target.schema[name].dataType
+    if isinstance(kind, (ArrayType, MapType, StructType)) or isinstance(staged_type, (ArrayType, MapType, StructType)):
+        return target
+    value = F.col(f"`{name}`")
+    if staging.where(~value.eqNullSafe(value.try_cast(kind).try_cast(staged_type))).isEmpty():
+        return target
+    if isinstance(kind, NumericType) and isinstance(staged_type, NumericType):
+        return target.withColumn(name, value.cast("double"))
+    raise SchemaDrift(f"staged values of {name} do not fit {kind.simpleString()}")
+
+
 def merge_upsert(
     target: DataFrame,
     staging: DataFrame,
@@ -70,7 +83,8 @@ def merge_upsert(
 
     ``null_safe`` defaults to True for keys starting with ``_``. Type drift
     raises ``SchemaDrift`` unless ``conform`` is set, which coerces staging to
-    the target's types first.
+    the target's types first. Values that do not fit widen a numeric column
+    to double; any other loss raises ``SchemaDrift`` all the same.
     """
     if null_safe is None:
         null_safe = key.startswith("_")
@@ -79,6 +93,8 @@ def merge_upsert(
         if not conform:
             names = ", ".join(f"{n}: {a.simpleString()} -> {b.simpleString()}" for n, a, b in evo.drifted)
             raise SchemaDrift(f"staged columns changed type: {names}")
+        for name, _, staged_type in evo.drifted:
+            target = _widened(target, staging, name, staged_type)
         tgt_types = {f.name: f for f in target.schema.fields}
         conformed = StructType([tgt_types.get(f.name, f) for f in staging.schema.fields])
         staging = conform_to_schema(staging, conformed)

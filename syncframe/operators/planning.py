@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.functions import columns as C
+from syncframe.operators.components import connected_components
 from syncframe.operators.reports import hundredths, sum_hours
 
 
@@ -49,7 +50,8 @@ def month_slices(df: DataFrame, start: str, end: str) -> DataFrame:
 def planned_hours_by_month(assignments: DataFrame) -> DataFrame:
     """Planned hours per (person, project, month): minutes per day over its weekdays."""
     sliced = month_slices(assignments, "startDate", "endDate")
-    minutes = F.col("minutesPerDay") * weekdays_between(F.col("_lo"), F.col("_hi"))
+    sliced = sliced.withColumn("_days", weekdays_between(F.col("_lo"), F.col("_hi"))).where("_days > 0")
+    minutes = F.col("minutesPerDay") * F.col("_days")
     return sliced.groupBy(
         F.col("personId").alias("person_id"), F.col("projectId").alias("project_id"), "month"
     ).agg((F.sum(minutes) / F.lit(60.0)).alias("planned_hours"))
@@ -221,25 +223,14 @@ def overlapping_pairs(current: DataFrame, bucket_seconds: int = 86400) -> DataFr
     )
 
 
-def connected_identities(links: DataFrame, nodes: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_identities(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Connected components of nodes linked through shared keys, labelled by their smallest node.
 
-    ``links`` holds (node, key) pairs; ``nodes`` every node. Labels spread by
-    alternating grouped minimums (key takes the least label of its nodes,
-    node the least label of its keys) until nothing changes; every round is
-    checkpointed into the shared folder.
+    ``links`` holds (node, key) pairs; ``nodes`` every node. Each node is linked
+    to the smallest node of its keys, so a key shared by many costs one link each.
     """
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("_kl"))
-        proposed = links.join(key_label, "key").groupBy("node").agg(F.min("_kl").alias("_nl"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"), F.col("label").alias("_old")
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    return labels
+    hubs = links.groupBy("key").agg(F.min("node").alias("hub"))
+    roots = connected_components(links.join(hubs, "key").select("node", "hub"))
+    return nodes.select("node").distinct().join(roots, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("label")
+    )

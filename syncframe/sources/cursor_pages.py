@@ -23,7 +23,8 @@ CHAIN = ("collection", "pull_id")
 def parse_landings(pages: DataFrame) -> DataFrame:
     """Add ``usable``, ``records`` (raw JSON text per record) and ``next_cursor``."""
     body = F.col("body")
-    valid = F.try_parse_json(body).isNotNull()
+    # In a list before another value, one whole JSON value makes two; pages of any size can be judged so.
+    valid = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
     head = F.substring(F.ltrim(body), 1, 1)
     as_page = F.from_json(body, PAGE_SCHEMA)
     as_list = F.from_json(body, "array<string>")
@@ -49,7 +50,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def chain_positions(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_positions(nodes: DataFrame) -> DataFrame:
     """Position (from 0) of every page on its pull's chain; pages off the chain are absent.
 
     ``nodes`` holds one page per (collection, pull, request cursor) with
@@ -71,7 +72,7 @@ def chain_positions(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     known = n.where(F.col("request_cursor").isNull()).select(*CHAIN, "page_id", F.lit(0).cast("bigint").alias("pos"))
     frontier = known
     step = 1
-    for _ in range(max_rounds):
+    while True:
         on = [
             frontier["collection"] == jump["collection"],
             frontier["pull_id"] == jump["pull_id"],

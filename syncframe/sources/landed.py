@@ -196,9 +196,20 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
+GROWING = ("people", "projects", "assignments", "time_offs", "roles", "holidays")
+
+
 def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one landed feed from Parquet under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    """Read one landed feed from Parquet under its declared schema.
+
+    Planning feeds gain fields over time. Fields that any of their files has
+    beyond the declared ones are read too, so they reach the targets.
+    """
+    schema = SCHEMAS[table]
+    if table in GROWING:
+        landed = spark.read.option("mergeSchema", "true").parquet(path).schema
+        schema = StructType([*schema.fields, *[f for f in landed.fields if f.name not in schema.names]])
+    return spark.read.schema(schema).parquet(path)
 
 
 class Landing:

@@ -3,6 +3,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -23,14 +24,12 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        # Jobs keep their tables under the shared folder that the installation
+        # names; only where it names none do the tests supply one.
+        .config("spark.checkpoint.dir", SparkConf().get("spark.checkpoint.dir", f"{scratch}/checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Jobs keep their tables under the shared folder named by
-    # spark.checkpoint.dir; only when the installation names none do the
-    # tests supply a scratch folder of their own.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
     session.stop()
 
