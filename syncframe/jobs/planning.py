@@ -10,6 +10,7 @@ from syncframe.jobs.common import current_feed, current_time_entries, landing
 from syncframe.operators import planning as PL
 from syncframe.operators.anomalies import anomalous_entries
 from syncframe.operators.anomalies import forecast_project_hours as forecast_hours
+from syncframe.plans.collections import current_collections
 
 # The work dates the landed history covers, and its months.
 WORK_START = "2025-01-01"
@@ -83,3 +84,15 @@ def detect_anomalous_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_project_hours(spark: SparkSession, tables_dir: str, last_week: str = "2025-06-23") -> DataFrame:
     """Weekly hours per planning project for the four weeks after the history ends."""
     return forecast_hours(current_time_entries(spark, tables_dir), current_feed(spark, tables_dir, "assignments"), last_week)
+
+
+def capacity_by_team_week(
+    spark: SparkSession, tables_dir: str, first_monday: str = "2025-06-30", weeks: int = 13
+) -> DataFrame:
+    """Staffing outlook: each team's available, planned and free time for the quarter after the latest pull."""
+    people, time_offs, holidays, assignments = (
+        current_feed(spark, tables_dir, t) for t in ("people", "time_offs", "holidays", "assignments")
+    )
+    teams = current_collections(landing(spark, tables_dir).collection_pages).where("collection = 'teams'")
+    teams = teams.select("id", F.get_json_object("record", "$.name").alias("name"))
+    return PL.capacity_by_team_week(people, time_offs, holidays, assignments, teams, first_monday, weeks)

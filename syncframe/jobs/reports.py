@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syncframe.jobs.common import current_feed, current_time_entries, landing
+from syncframe.jobs.common import RUN_CLOCK, current_feed, current_time_entries, landing
 from syncframe.jobs.sql_parts import CURRENT_ENTRIES_CTE, hundredths_sql
 from syncframe.operators import reports as R
 from syncframe.operators.lookup import build_person_lookup
+from syncframe.plans.sync import pull_dates
+from syncframe.plans.time_entries import first_per_pull, flat_with_arrival
 
 
 def hours_by_person_project(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +58,18 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.approx_duration_quantiles(current_time_entries(spark, tables_dir))
 
 
+def realization_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed amounts against billable hours at standard rates, per planning project."""
+    people, roles = current_feed(spark, tables_dir, "people"), current_feed(spark, tables_dir, "roles")
+    return R.realization_by_project(current_time_entries(spark, tables_dir), people, roles)
+
+
+def month_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each work month's totals moved with every pull, to judge when the month can be closed."""
+    raw = landing(spark, tables_dir).time_entries
+    return R.month_restatements(first_per_pull(flat_with_arrival(raw, RUN_CLOCK)), pull_dates(raw))
+
+
 # Reference SQL (DuckDB) for the reports above, over the landed tables.
 _H = hundredths_sql("duration_hours")
 

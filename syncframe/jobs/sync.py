@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from syncframe.functions import columns as C
 from syncframe.jobs import quality
-from syncframe.jobs.common import RUN_CLOCK, SPLIT_DATE, landing
+from syncframe.jobs.common import RUN_CLOCK, SPLIT_DATE, current_time_entries, landing
 from syncframe.operators import quality as Q
 from syncframe.operators.dedup import dedup_keep_latest
-from syncframe.operators.entries import flatten_entries
+from syncframe.operators.entries import flatten_entries, link_repairs, with_repaired_links
+from syncframe.operators.lookup import build_person_lookup, build_project_lookup
 from syncframe.operators.merge import merge_classes, merge_upsert as upsert, refresh_rows
 from syncframe.plans import sync as S
 from syncframe.plans.runs import sync_all as run_all
@@ -179,6 +180,17 @@ def sync_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_all(spark, landing(spark, tables_dir), _store(spark, "sync-all"), RUN_CLOCK)
 
 
+def repair_entry_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link stored entries that failed to match, and return those that gained a link."""
+    t = landing(spark, tables_dir)
+    store = _store(spark, "link-repair")
+    target = store.write("time_entries", current_time_entries(spark, tables_dir), unique_on="entry_id")
+    people, projects = build_person_lookup(t.people), build_project_lookup(t.projects)
+    repairs = store.write("_link_repairs", link_repairs(target, people, projects))
+    store.write("time_entries", with_repaired_links(target, repairs), unique_on="entry_id")
+    return repairs
+
+
 # Reference SQL (DuckDB) over the landed tables.
 MERGE_MATCH_SQL = """
 WITH t AS (SELECT DISTINCT id FROM projects WHERE pulled_at < TIMESTAMPTZ '2025-04-01 00:00:00+00' AND id IS NOT NULL),

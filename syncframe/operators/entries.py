@@ -185,3 +185,43 @@ def conform_to_schema(df: DataFrame, target: StructType) -> DataFrame:
             c = C.safe_cast(c, field.dataType)
         out.append(c.alias(field.name))
     return df.select(*out)
+
+
+def link_repairs(entries: DataFrame, person_lookup: DataFrame, project_lookup: DataFrame) -> DataFrame:
+    """Entries that gain a planning person or project once their own e-mail and project name are normalised too.
+
+    Existing links stay. Returns ``entry_id``, both ids as they are after the
+    repair, and which of them are new.
+    """
+    person = person_lookup.select(F.col("key").alias("_email"), F.col("id").alias("_person"))
+    project = project_lookup.select(F.col("key").alias("_name"), F.col("id").alias("_project"))
+    unlinked = entries.where("plan_person_id is null or plan_project_id is null").select(
+        "entry_id",
+        "plan_person_id",
+        "plan_project_id",
+        F.when(F.col("plan_person_id").isNull(), C.normalize_email("user_email")).alias("_email"),
+        F.when(F.col("plan_project_id").isNull(), C.normalize_name("project_name")).alias("_name"),
+    )
+    found = unlinked.join(person, "_email", "left").join(project, "_name", "left")
+    return found.where("_person is not null or _project is not null").select(
+        "entry_id",
+        F.coalesce("plan_person_id", "_person").alias("plan_person_id"),
+        F.coalesce("plan_project_id", "_project").alias("plan_project_id"),
+        F.col("_person").isNotNull().alias("person_repaired"),
+        F.col("_project").isNotNull().alias("project_repaired"),
+    )
+
+
+def with_repaired_links(entries: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The entries with the ids and match flags of :func:`link_repairs` filled in."""
+    new = repairs.select(
+        "entry_id", F.col("plan_person_id").alias("_person"), F.col("plan_project_id").alias("_project")
+    )
+    joined = entries.join(new, "entry_id", "left")
+    person, project = F.coalesce("plan_person_id", "_person"), F.coalesce("plan_project_id", "_project")
+    return joined.withColumns({
+        "plan_person_id": person,
+        "plan_project_id": project,
+        "person_matched_by_email": person.isNotNull(),
+        "project_matched_by_name": project.isNotNull(),
+    }).select(*entries.columns)

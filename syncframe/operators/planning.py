@@ -8,6 +8,8 @@ expansion is used only where a per-day total is the result.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -234,3 +236,51 @@ def connected_identities(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return nodes.select("node").distinct().join(roots, "node", "left").select(
         "node", F.coalesce("root", "node").alias("label")
     )
+
+
+def capacity_by_team_week(
+    people: DataFrame, time_offs: DataFrame, holidays: DataFrame, assignments: DataFrame, teams: DataFrame,
+    first_monday: str, weeks: int, minutes_per_day: int = 480,
+) -> DataFrame:
+    """Available, planned and free minutes of each team and week.
+
+    Staff are people who are not archived. Dates that are a holiday of their
+    group or time off are neither available nor planned. ``teams`` has ``id``
+    and ``name``. Date ranges are clipped to the weeks before they are listed.
+    """
+    lo = F.to_date(F.lit(first_monday))
+    hi = F.date_add(lo, 7 * weeks - 3)
+    last_day = (_dt.date.fromisoformat(first_monday) + _dt.timedelta(days=7 * weeks - 3)).isoformat()
+    staff = people.where(~F.col("isArchived") & F.col("teamId").isNotNull())
+    member = staff.select(F.col("id").alias("person_id"), F.col("teamId").alias("team_id"))
+    week = F.trunc("date", "week").alias("week_start")
+    off = off_dates(staff, time_offs, holidays, first_monday, last_day)
+    lost = off.join(member, "person_id").groupBy("team_id", week).agg(F.count(F.lit(1)).alias("_off"))
+    planned = (
+        assignments.select(
+            F.col("personId").alias("person_id"),
+            F.explode(_dates_between(F.greatest("startDate", lo), F.least("endDate", hi))).alias("date"),
+            "minutesPerDay",
+        )
+        .where(is_weekday(F.col("date")))
+        .groupBy("person_id", "date")
+        .agg(F.sum("minutesPerDay").alias("_planned"))
+        .join(off, ["person_id", "date"], "left_anti")
+        .join(member, "person_id")
+        .groupBy("team_id", week)
+        .agg(F.sum("_planned").alias("_planned"))
+    )
+    mondays = F.explode(F.sequence(lo, F.date_add(lo, 7 * (weeks - 1)), F.expr("INTERVAL 7 DAYS")))
+    grid = member.groupBy("team_id").agg(F.count(F.lit(1)).alias("people")).withColumn("week_start", mondays)
+    names = teams.select(F.col("id").alias("team_id"), F.col("name").alias("team_name"))
+    out = (
+        grid.join(lost, ["team_id", "week_start"], "left")
+        .join(planned, ["team_id", "week_start"], "left")
+        .join(names, "team_id", "left")
+        .withColumn("available_minutes", minutes_per_day * (5 * F.col("people") - F.coalesce("_off", F.lit(0))))
+        .withColumn("planned_minutes", F.coalesce("_planned", F.lit(0).cast("bigint")))
+    )
+    return out.select(
+        "team_id", "week_start", "team_name", "people", "available_minutes", "planned_minutes",
+        (F.col("available_minutes") - F.col("planned_minutes")).alias("free_minutes"),
+    )

@@ -9,7 +9,9 @@ pre-aggregated row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncframe.functions import columns as C
@@ -161,3 +163,76 @@ def approx_duration_quantiles(current: DataFrame, accuracy: int = 10000) -> Data
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("project_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def realization_by_project(current: DataFrame, people: DataFrame, roles: DataFrame) -> DataFrame:
+    """What each planning project was billed, against its billable hours at the standard rates of people's roles.
+
+    Entries are summed per person first, so the joins see one row for each
+    person and project. Hours of people without a rate are unpriced.
+    """
+    worked = (
+        current.where(F.col("is_billable") & F.col("plan_project_id").isNotNull())
+        .groupBy("plan_project_id", "plan_person_id")
+        .agg(F.sum(hundredths()).alias("_h"), F.sum("billable_amount").alias("_billed"))
+    )
+    rates = people.select(F.col("id").alias("plan_person_id"), "roleId").join(
+        roles.select(F.col("id").alias("roleId"), F.col("standardRate").alias("_rate")), "roleId"
+    )
+    priced = F.col("_rate").isNotNull()
+    totals = (
+        worked.join(rates, "plan_person_id", "left")
+        .groupBy("plan_project_id")
+        .agg(
+            C.hundredths_to_hours(F.sum("_h")).alias("billable_hours"),
+            C.hundredths_to_hours(F.sum(F.when(priced, 0).otherwise(F.col("_h")))).alias("unpriced_hours"),
+            F.coalesce(F.sum(F.col("_h") * F.col("_rate")) / 100, F.lit(0.0)).alias("standard_value"),
+            F.coalesce(F.sum(F.when(priced, F.col("_billed"))), F.lit(0.0)).alias("billed"),
+        )
+    )
+    pct = F.when(F.col("standard_value") != 0, F.lit(100.0) * F.col("billed") / F.col("standard_value"))
+    return totals.withColumn("realization_pct", pct)
+
+
+def month_restatements(staged: DataFrame, pull_dates: list[_dt.date]) -> DataFrame:
+    """Each work month's hours and billed amount after every pull, and how they changed.
+
+    ``staged`` has one row per pull date and entry id. A pull takes the
+    entry's previous values out of their month and adds the new ones, so the
+    state after each pull is a running sum of these changes. No pull is
+    replayed. ``pull_dates`` is the schedule, oldest first.
+    """
+    hours = hundredths()
+    values = F.struct(
+        F.trunc("date", "month").alias("month"),
+        hours.alias("hours"),
+        F.when(F.col("is_billable"), hours).alias("billable"),
+        F.col("billable_amount").cast("decimal(28,6)").alias("billed"),
+    )
+    before = F.lag("new").over(Window.partitionBy("entry_id").orderBy("pull_date"))
+    versions = staged.select("pull_date", "entry_id", values.alias("new")).withColumn("old", before)
+    sides = [F.struct(F.lit(sign).alias("sign"), F.col(side).alias("v")) for sign, side in ((1, "new"), (-1, "old"))]
+    moved = versions.select("pull_date", F.inline(F.array(*sides))).where(F.col("v").isNotNull())
+    measures = ("hours", "billable", "billed")
+    changes = moved.groupBy(F.col("v.month").alias("month"), "pull_date").agg(
+        F.sum("sign").alias("n"), *[F.sum(F.col("sign") * F.col(f"v.{m}")).alias(m) for m in measures]
+    )
+    every_pull = F.explode(F.array(*[F.lit(d) for d in pull_dates])).alias("pull_date")
+    grid = changes.select("month").distinct().select("month", every_pull)
+    by_month = Window.partitionBy("month").orderBy("pull_date")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = grid.join(changes, ["month", "pull_date"], "left").select(
+        "month", "pull_date", *[F.coalesce(F.sum(m).over(so_far), F.lit(0)).alias(m) for m in ("n", *measures)]
+    )
+    state = state.withColumn("billed", F.round("billed", 2))
+    for m in ("hours", "billed"):
+        state = state.withColumn(f"{m}_change", F.col(m) - F.coalesce(F.lag(m).over(by_month), F.lit(0)))
+    return state.where("n > 0").select(
+        "month",
+        "pull_date",
+        C.hundredths_to_hours(F.col("hours")).alias("hours"),
+        C.hundredths_to_hours(F.col("billable")).alias("billable_hours"),
+        F.col("billed").cast("double").alias("billed"),
+        C.hundredths_to_hours(F.col("hours_change")).alias("hours_change"),
+        F.col("billed_change").cast("double").alias("billed_change"),
+    )

@@ -13,8 +13,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncframe.operators.dedup import top_one
+from syncframe.operators.dedup import VERSION_CANDIDATES, top_one
 from syncframe.operators.inference import struct_of, typed_records
+from syncframe.sources.cursor_pages import scan_cursor_pages
 
 META = ("_src_pull_id", "_src_page_id", "_src_value_index")
 
@@ -78,3 +79,27 @@ def collection_versions(recs: DataFrame) -> DataFrame:
     )
     version = F.when(F.col("_a") == 1, "updatedAt").when(F.col("_b") == 1, "updated_at").otherwise("id")
     return flags.select("collection", version.alias("version_column"))
+
+
+def current_collections(pages: DataFrame) -> DataFrame:
+    """The collections' targets after every pull, with each record as JSON text, in one pass.
+
+    One row per collection and id: from the latest pull that holds the id,
+    its highest version there, ties to the later record in chain order.
+    """
+    recs = scan_cursor_pages(pages).where(F.col("id").isNotNull())
+    recs = recs.select("collection", "pull_id", "page_id", "chain_page", "value_index", "id", "record")
+    stamp = F.when(F.col("version_column") != "id", F.coalesce(
+        *[F.when(F.col("version_column") == v, F.get_json_object("record", f"$.{v}")) for v in VERSION_CANDIDATES]
+    ))
+    order = [
+        F.col("pull_start").desc(),
+        F.col("pull_id").desc(),
+        stamp.try_cast("timestamp").desc_nulls_last(),
+        F.col("chain_page").desc(),
+        F.col("value_index").desc(),
+    ]
+    known = recs.join(pull_order(pages), ["collection", "pull_id"]).join(collection_versions(recs), "collection")
+    return top_one(known, ["collection", "id"], order).select(
+        "collection", "id", "page_id", "value_index", "pull_id", "record"
+    )
