@@ -17,6 +17,8 @@ from syncframe.operators.dedup import top_one
 from syncframe.operators.entries import flatten_entries, link_entries
 from syncframe.operators.model import score, train
 from syncframe.plans.time_entries import dated_lookups, with_pull_date
+from syncframe.session import run_dir
+from syncframe.sinks.tables import TableStore
 from syncframe.sources.landed import LANDING_COLUMNS, TIME_ENTRY_FIELDS, distinct_landings
 
 
@@ -187,7 +189,10 @@ def people_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.violations(_rows(spark, tables_dir)).select("pull_id", "page", "pos", "reason")
+    """Landed entries that break an integrity rule; they are also written, raw rows included, to a quarantine table."""
+    store = TableStore(spark, run_dir(spark, "entry-quarantine"))
+    stored = store.write("quarantine_time_entries", Q.violations(_rows(spark, tables_dir)))
+    return stored.select("pull_id", "page", "pos", "reason")
 
 
 # Reference SQL (DuckDB) over the landed tables.

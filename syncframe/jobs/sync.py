@@ -6,6 +6,8 @@ Each job writes its tables under a fresh run folder inside the shared folder
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from syncframe.operators.lookup import build_person_lookup, build_project_lookup
 from syncframe.operators.merge import merge_classes, merge_upsert as upsert, refresh_rows
 from syncframe.plans import sync as S
 from syncframe.plans.runs import sync_all as run_all
+from syncframe.plans.runs import sync_new
 from syncframe.plans.time_entries import ARRIVAL
 from syncframe.session import run_dir
 from syncframe.sinks.tables import TableStore
@@ -31,20 +34,20 @@ def _store(spark: SparkSession, label: str) -> TableStore:
 
 def sync_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every report pull into the time-entry target and return the final target."""
-    t = landing(spark, tables_dir)
-    result = S.sync_time_entries(_store(spark, "time-entries"), t.time_entries, t.people, t.projects, RUN_CLOCK)
-    return result.target
+    return sync_time_entries_with_metrics(spark, tables_dir).target
 
 
 def sync_time_entries_with_metrics(spark: SparkSession, tables_dir: str) -> S.SyncResult:
-    """The replayed sync plus its per-pull profile, match rates and reconciliation tables."""
+    """The replayed sync, with each pull's profile, match rates and hour reconciliation stored beside the target."""
     t = landing(spark, tables_dir)
-    result = S.sync_time_entries(_store(spark, "time-entries"), t.time_entries, t.people, t.projects, RUN_CLOCK)
-    result.metrics = {
-        "profile": quality.profile_billable(spark, tables_dir),
-        "match_rates": quality.match_rates(spark, tables_dir),
-        "reconciliation": quality.reconcile_hours(spark, tables_dir),
+    store = _store(spark, "time-entries")
+    result = S.sync_time_entries(store, t.time_entries, t.people, t.projects, RUN_CLOCK)
+    reports = {
+        "profile": quality.profile_billable,
+        "match_rates": quality.match_rates,
+        "reconciliation": quality.reconcile_hours,
     }
+    result.metrics = {name: store.write(f"_{name}", report(spark, tables_dir)) for name, report in reports.items()}
     return result
 
 
@@ -191,6 +194,16 @@ def repair_entry_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repairs
 
 
+def sync_new_pulls(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
+    """The daily run: apply the landed runs that ``store`` lacks, and report per feed and run what changed."""
+    changes = sync_new(spark, landing(spark, tables_dir), store, RUN_CLOCK, count_changes=True)
+    rows = [astuple(c) for c in changes]
+    return spark.createDataFrame(
+        rows,
+        "run_date date, feed string, submitted bigint, inserted bigint, updated bigint, untouched bigint, target_rows bigint",
+    )
+
+
 # Reference SQL (DuckDB) over the landed tables.
 MERGE_MATCH_SQL = """
 WITH t AS (SELECT DISTINCT id FROM projects WHERE pulled_at < TIMESTAMPTZ '2025-04-01 00:00:00+00' AND id IS NOT NULL),

@@ -65,6 +65,9 @@ def _widened(target: DataFrame, staging: DataFrame, name: str, staged_type: Data
     if isinstance(kind, (ArrayType, MapType, StructType)) or isinstance(staged_type, (ArrayType, MapType, StructType)):
         return target
     value = F.col(f"`{name}`")
+    if target.where(value.isNotNull()).isEmpty():
+        # Nothing has typed the column yet: its first real values do.
+        return target.withColumn(name, F.lit(None).cast(staged_type))
     if staging.where(~value.eqNullSafe(value.try_cast(kind).try_cast(staged_type))).isEmpty():
         return target
     if isinstance(kind, NumericType) and isinstance(staged_type, NumericType):
