@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from syncframe.operators.dedup import VERSION_CANDIDATES, top_one
 from syncframe.operators.inference import struct_of, typed_records
-from syncframe.sources.cursor_pages import scan_cursor_pages
+from syncframe.sinks.tables import TableStore
+from syncframe.sources.cursor_pages import parse_landings, scan_cursor_pages
 
+QUARANTINE = "quarantine_collection_pages"
 META = ("_src_pull_id", "_src_page_id", "_src_value_index")
 
 
@@ -25,6 +27,17 @@ def pull_order(pages: DataFrame) -> DataFrame:
     return pages.groupBy("collection", "pull_id").agg(F.min("pulled_at").alias("pull_start"))
 
 
+def quarantine_unparseable(store: TableStore, pages: DataFrame) -> None:
+    """Add the landings that are no JSON page, bodies included, to the store's quarantine table, each once."""
+    bad = parse_landings(pages).where(~F.col("usable")).select(
+        "page_id", "collection", "pull_id", F.lit("unparseable").alias("reason"), "body"
+    )
+    if store.exists(QUARANTINE):
+        bad = store.read(QUARANTINE).unionByName(bad)
+    store.write(QUARANTINE, bad.dropDuplicates(["page_id"]))
+    store.release_superseded(QUARANTINE)
+
+
 def sync_plan(types: DataFrame, order: DataFrame) -> dict[str, list[tuple[int, list[tuple[str, str]]]]]:
     """Per collection, its pulls in order with their (field, type) lists: schema metadata only."""
     rows = (

@@ -4,6 +4,8 @@ Each pull is one run: its rows are reduced to one row per key and written as
 the staging table (replacing the previous one); the target is created from
 the staging schema on first load, gains staging-only columns later, is
 compacted if it holds repeated keys, and is rewritten with the merged rows.
+The time-entry target is kept in parts by work month, of which a pull rewrites
+only those that it touches.
 Every table write goes through ``TableStore``, so a failed write leaves the
 previous target readable, and re-applying a pull rewrites identical rows.
 
@@ -14,9 +16,10 @@ inside it is a distributed Spark job.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.operators.dedup import dedup_keep_latest, duplicate_stats, version_column
@@ -73,6 +76,33 @@ def compact_table(
     return True
 
 
+def work_month() -> Column:
+    """The part of the time-entry target that holds a row."""
+    return F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("undated"))
+
+
+def touched_parts(store: TableStore, name: str, staged: DataFrame, key: str, part: Column) -> set[str] | None:
+    """Parts that gain a staged row or hold its key so far, since an edit can move a row; None if there are no parts."""
+    if store.parts(name) is None:
+        return None
+    held = store.read(name).select(key, part.alias("part")).join(staged.select(key), key, "left_semi")
+    return {r["part"] for r in held.select("part").unionAll(staged.select(part.alias("part"))).distinct().collect()}
+
+
+def merge_in_parts(
+    store: TableStore,
+    name: str,
+    staged: DataFrame,
+    key: str,
+    part: Column,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    whole: bool = False,
+) -> None:
+    """Merge staged rows into a target, rewriting only the parts that they touch unless ``whole`` is set."""
+    touched = None if whole else touched_parts(store, name, staged, key, part)
+    store.write_parts(name, merge(store.read(name, touched), staged), part, touched, unique_on=key)
+
+
 def apply_pull(
     store: TableStore,
     name: str,
@@ -82,6 +112,7 @@ def apply_pull(
     full_refresh: bool = False,
     conform: bool = False,
     rows: int | None = None,
+    part: Column | None = None,
 ) -> PullResult:
     """One run against one target. ``staged`` must already be one row per key.
 
@@ -89,6 +120,7 @@ def apply_pull(
     replaced by the staged rows, keeping the target's columns; the new rows
     are written before the old version stops being current. ``rows``, when
     the caller already knows how many rows the pull stages, saves a count.
+    With ``part`` the target is kept in parts, and only touched ones are rewritten.
     """
     if rows == 0:
         return PullResult(0)
@@ -107,12 +139,16 @@ def apply_pull(
     target = store.read(name)
     evo = evolve_schema(target.schema, staging.schema)
     compacted = compact_table(store, name, key) if compact and not created else False
-    target = store.read(name)
-    if full_refresh:
-        merged = refresh_rows(target.schema, staging)
+
+    def merge(target: DataFrame, staging: DataFrame) -> DataFrame:
+        if full_refresh:
+            return refresh_rows(target.schema, staging)
+        return merge_upsert(target, staging, key, conform=conform)
+
+    if part is None:
+        store.write(name, merge(store.read(name), staging), unique_on=key)
     else:
-        merged = merge_upsert(target, staging, key, conform=conform)
-    store.write(name, merged, unique_on=key)
+        merge_in_parts(store, name, staging, key, part, merge, whole=full_refresh or bool(evo.drifted))
     store.release_superseded(name)
     return PullResult(rows, created, tuple(f.name for f in evo.added), compacted)
 
@@ -179,6 +215,9 @@ def sync_time_entries(
     result = SyncResult()
     for day in days if days is not None else pull_dates(raw):
         staged = stage_time_entries(raw, people, projects, day, as_of)
-        result.pulls.append((day, apply_pull(store, name, staged, "entry_id", compact=True, full_refresh=full_refresh)))
+        applied = apply_pull(
+            store, name, staged, "entry_id", compact=True, full_refresh=full_refresh, part=work_month()
+        )
+        result.pulls.append((day, applied))
     result.target = store.read(name) if store.exists(name) else None
     return result

@@ -8,18 +8,27 @@ interrupted write leaves an uncommitted folder that readers skip, and the
 previous version stays current. Dropping a table commits a version that
 holds a ``_DROPPED`` marker.
 
-The store removes only versions it wrote itself in this process once a newer
-version is committed; folders it did not write are never deleted.
+A large target can be kept in parts, say one per work month. A new version then
+holds only the parts that changed, and its ``_PARTS`` file names the older
+versions whose folders hold the others.
+
+The store removes only versions and parts it wrote itself in this process once
+a newer version is committed; folders it did not write are never deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 COMMITTED = "_COMMITTED"
 DROPPED = "_DROPPED"
 UNIQUE_ON = "_UNIQUE_ON"
+PARTS = "_PARTS"
+PART_COLUMN = "stored_part"
 
 
 class TableStore:
@@ -89,11 +98,30 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The current version; of a table kept in parts, only ``parts`` if they are given."""
         v = self.current_version(name)
         if v is None:
             raise FileNotFoundError(f"table {name} does not exist under {self.root}")
-        return self.spark.read.parquet(self.version_dir(name, v))
+        layout = self._layout(name, v)
+        if layout is None:
+            return self.spark.read.parquet(self.version_dir(name, v))
+        schema = StructType.fromJson(layout["schema"])
+        paths = [self._part_dir(name, held, p) for p, held in layout["parts"].items() if parts is None or p in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _part_dir(self, name: str, version: int, part: str) -> str:
+        return f"{self.version_dir(name, version)}/{PART_COLUMN}={part}"
+
+    def _layout(self, name: str, version: int) -> dict | None:
+        marker = f"{self.version_dir(name, version)}/{PARTS}"
+        return json.loads(self._read_text(marker)) if self._exists(marker) else None
+
+    def parts(self, name: str) -> dict[str, int] | None:
+        """Which version's folder holds each part of the current version; None for a table without parts."""
+        v = self.current_version(name)
+        layout = None if v is None else self._layout(name, v)
+        return None if layout is None else layout["parts"]
 
     def schema(self, name: str) -> StructType:
         return self.read(name).schema
@@ -122,6 +150,38 @@ class TableStore:
         self._written.setdefault(name, []).append(v)
         return self.read(name)
 
+    def write_parts(
+        self,
+        name: str,
+        df: DataFrame,
+        part: Column,
+        replaced: Collection[str] | None = None,
+        unique_on: str | None = None,
+    ) -> DataFrame:
+        """Write ``df`` in parts as the next version; parts that are not ``replaced`` stay where they are.
+
+        ``part`` gives a row's part, as text of letters, digits, ``-`` and ``_``.
+        Without ``replaced`` the new rows are the whole table. A column may be
+        new, but one whose type changed needs the whole table written.
+        """
+        held = {} if replaced is None else self.parts(name) or {}
+        v = self._next_version(name)
+        path = self.version_dir(name, v)
+        # Rebalancing gives a small part one file and splits a large one over several tasks.
+        rows = df.withColumn(PART_COLUMN, part).hint("rebalance", PART_COLUMN)
+        rows.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(path)
+        parts = {p: at for p, at in held.items() if p not in replaced} | {p: v for p in self._parts_in(name, v)}
+        self._touch(f"{path}/{PARTS}", json.dumps({"schema": df.schema.jsonValue(), "parts": parts}))
+        if unique_on:
+            self._touch(f"{path}/{UNIQUE_ON}", unique_on)
+        self._touch(f"{path}/{COMMITTED}")
+        self._written.setdefault(name, []).append(v)
+        return self.read(name)
+
+    def _parts_in(self, name: str, version: int) -> list[str]:
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(self.version_dir(name, version)))]
+        return [n.split("=", 1)[1] for n in names if n.startswith(f"{PART_COLUMN}=")]
+
     def create_empty(self, name: str, schema: StructType) -> DataFrame:
         return self.write(name, self.spark.createDataFrame([], schema))
 
@@ -138,14 +198,20 @@ class TableStore:
         return True
 
     def release_superseded(self, name: str) -> None:
-        """Delete older versions of ``name`` that this store wrote; keep the current one."""
+        """Delete what this store wrote of ``name`` and the current version no longer uses."""
         current = self.current_version(name)
+        parts = self.parts(name) or {}
         keep = []
         for v in self._written.get(name, []):
-            if current is not None and v < current:
-                self._fs.delete(self._Path(self.version_dir(name, v)), True)
-            else:
+            if current is None or v >= current:
+                keep.append(v)
+            elif v in parts.values():
                 keep.append(v)
+                for p in self._parts_in(name, v):
+                    if parts.get(p) != v:
+                        self._fs.delete(self._Path(self._part_dir(name, v, p)), True)
+            else:
+                self._fs.delete(self._Path(self.version_dir(name, v)), True)
         self._written[name] = keep
 
     def tables(self) -> list[str]:

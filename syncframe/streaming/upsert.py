@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from syncframe.operators.dedup import top_one
 from syncframe.operators.entries import FLAT_COLUMNS, link_entries
+from syncframe.plans.collections import quarantine_unparseable
+from syncframe.plans.sync import merge_in_parts, staging_name, work_month
 from syncframe.plans.time_entries import dated_lookups, flat_with_arrival
 from syncframe.sinks.tables import TableStore
 from syncframe.sources import cursor_pages as P
@@ -53,6 +55,17 @@ def entry_rank() -> Column:
     )
 
 
+def _apply_batch(store: TableStore, name: str, staged: DataFrame, key: str, part: Column) -> None:
+    """Merge a micro-batch into its target; parts without its keys are not rewritten."""
+    # Stored, since finding the touched parts and merging both read it.
+    staged = store.write(staging_name(name), staged)
+    store.release_superseded(staging_name(name))
+    if not store.exists(name):
+        store.create_empty(name, staged.schema)
+    merge_in_parts(store, name, staged, key, part, lambda target, rows: merge_latest(target, rows, key))
+    store.release_superseded(name)
+
+
 def _run(stream: DataFrame, apply, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -86,9 +99,7 @@ def stream_time_entries(
         flat = flat_with_arrival(batch, as_of).withColumn(RANK, entry_rank())
         best = top_one(flat, ["entry_id"], [F.col(RANK).desc()])
         linked = link_entries(best, person_lk, project_lk, by=("pull_date",)).select(*FLAT_COLUMNS, RANK)
-        current = store.read(name) if store.exists(name) else None
-        store.write(name, merge_latest(current, linked, "entry_id"), unique_on="entry_id")
-        store.release_superseded(name)
+        _apply_batch(store, name, linked, "entry_id", work_month())
 
     _run(stream, apply, checkpoint)
     return store.read(name).select(*FLAT_COLUMNS)
@@ -125,7 +136,9 @@ def stream_collection_pages(
     Landings are kept in a stored table. Each micro-batch re-ranks the chains
     of the pulls it touched; a pull whose chain ends (a page without a next
     cursor) is applied to the collection targets, record by record, with the
-    last-writer-wins merge. Returns one row per (collection, id).
+    last-writer-wins merge. The target is kept in parts by collection, and
+    landings that do not parse go to a quarantine table. Returns one row per
+    (collection, id).
     """
     reader = spark.readStream.schema(COLLECTION_PAGES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -135,13 +148,14 @@ def stream_collection_pages(
     target = "collection_records"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        quarantine_unparseable(store, batch)
         seen = store.read(landings) if store.exists(landings) else None
         merged = batch if seen is None else seen.unionByName(batch).dropDuplicates(["page_id"])
         pages = store.write(landings, merged)
         store.release_superseded(landings)
         touched = batch.select("collection", "pull_id").distinct()
         pulls = pages.join(touched, ["collection", "pull_id"], "left_semi")
-        parsed, on_chain = P.chain_pages(pulls)
+        _, on_chain = P.chain_pages(pulls)
         ends = on_chain.groupBy("collection", "pull_id").agg(
             F.max_by(F.col("next_cursor").isNull(), F.col("chain_page")).alias("_done")
         )
@@ -162,9 +176,7 @@ def stream_collection_pages(
             F.concat_ws("\u0000", "collection", F.col("id").cast("string")).alias("_key"),
             "collection", "id", "page_id", "value_index", "pull_id", "record", RANK,
         )
-        current = store.read(target) if store.exists(target) else None
-        store.write(target, merge_latest(current, staged, "_key"), unique_on="_key")
-        store.release_superseded(target)
+        _apply_batch(store, target, staged, "_key", F.regexp_replace("collection", "[^A-Za-z0-9_-]", "_"))
 
     _run(stream, apply, checkpoint)
     if not store.exists(target):

@@ -4,7 +4,7 @@ import uuid
 import pytest
 
 from syncframe.operators.merge import SchemaDrift, merge_classes, merge_upsert, refresh_rows
-from syncframe.plans.sync import apply_pull, compact_table
+from syncframe.plans.sync import apply_pull, compact_table, work_month
 from syncframe.session import run_dir
 from syncframe.sinks.tables import TableStore
 
@@ -95,3 +95,33 @@ def test_rerunning_a_pull_leaves_the_target_unchanged(spark):
     first = _rows(store.read("t"))
     apply_pull(store, "t", staged, "id")
     assert _rows(store.read("t")) == first
+
+
+def test_a_pull_rewrites_only_the_months_it_touches(spark):
+    store = _store(spark)
+    schema = "entry_id string, date date, hours long"
+
+    def apply(rows):
+        staged = spark.createDataFrame([(k, dt.date.fromisoformat(d) if d else None, h) for k, d, h in rows], schema)
+        apply_pull(store, "t", staged, "entry_id", compact=True, part=work_month())
+        return {p: sorted(store.read("t", [p]).inputFiles()) for p in store.parts("t")}
+
+    before = apply([("a", "2025-01-05", 1), ("b", "2025-02-05", 2), ("c", "2025-03-05", 3), ("d", None, 4)])
+    assert set(before) == {"2025-01", "2025-02", "2025-03", "undated"}
+    # "b" moves from February, which it leaves empty, to January.
+    moved = [("b", "2025-01-09", 5)]
+    after = apply(moved)
+    assert set(after) == {"2025-01", "2025-03", "undated"}
+    assert after["2025-03"] == before["2025-03"] and after["undated"] == before["undated"]
+    expected = [("a", dt.date(2025, 1, 5), 1), ("b", dt.date(2025, 1, 9), 5), ("c", dt.date(2025, 3, 5), 3), ("d", None, 4)]
+    assert _rows(store.read("t")) == expected
+    apply(moved)
+    assert _rows(store.read("t")) == expected
+
+
+def test_parts_written_before_a_column_existed_read_it_as_null(spark):
+    store = _store(spark)
+    old = spark.sql("select 'a' as k, date'2025-01-05' as date union all select 'b', date'2025-02-05'")
+    apply_pull(store, "t", old, "k", part=work_month())
+    apply_pull(store, "t", spark.sql("select 'b' as k, date'2025-02-06' as date, 7 as n"), "k", part=work_month())
+    assert _rows(store.read("t")) == [("a", dt.date(2025, 1, 5), None), ("b", dt.date(2025, 2, 6), 7)]
