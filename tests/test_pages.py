@@ -1,7 +1,11 @@
 import json
 
 from syncframe.jobs import collections
+from syncframe.plans.collections import QUARANTINE
+from syncframe.session import run_dir
+from syncframe.sinks.tables import TableStore
 from syncframe.sources import cursor_pages as P
+from syncframe.streaming import upsert
 
 SCHEMA = "page_id long, collection string, pull_id long, pulled_at timestamp, request_cursor string, body string"
 
@@ -83,3 +87,31 @@ def test_inferred_types_follow_the_loader_rules(spark):
         "id": "bigint", "rate": "double", "when": "date", "at": "timestamp", "tags": "array<string>",
         "r": "array<struct<rate:double,roleId:bigint>>", "n": "string", "mix": "string",
     }
+
+
+def test_streamed_pages_keep_targets_current_and_quarantine_bad_landings(spark):
+    # Made-up landings of two collections: the chain of pull 1 ends in the second batch, after a truncated body.
+    first = [
+        (1, "teams", 1, None, json.dumps({"values": [{"id": 5}, {"id": 6}], "nextCursor": "c1"})),
+        (2, "teams", 1, "c1", '{"values": [{"id": 7}'),
+        (3, "skills", 2, None, json.dumps([{"id": 1}])),
+    ]
+    second = [
+        (4, "teams", 1, "c1", json.dumps({"values": [{"id": 7}]})),
+        (5, "teams", 3, None, json.dumps([{"id": 8}, {"id": 6}])),
+    ]
+    root = run_dir(spark, "page-stream")
+    store = TableStore(spark, root)
+
+    def land(rows):
+        _pages(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        out = upsert.stream_collection_pages(spark, f"{root}/landing", store, f"{root}/_checkpoints/pages")
+        return sorted(tuple(r) for r in out.collect())
+
+    assert land(first) == [("skills", 1, 3, 0, 2)]
+    skills = store.read("collection_records", ["skills"]).inputFiles()
+    expected = [("skills", 1, 3, 0, 2), ("teams", 5, 1, 0, 1), ("teams", 6, 5, 1, 3), ("teams", 7, 4, 0, 1), ("teams", 8, 5, 0, 3)]
+    assert land(second) == expected
+    assert store.read("collection_records", ["skills"]).inputFiles() == skills
+    assert land(first) == expected  # landed again
+    assert [(r.page_id, r.reason) for r in store.read(QUARANTINE).collect()] == [(2, "unparseable")]
