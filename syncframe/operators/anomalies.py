@@ -1,63 +1,84 @@
 """Unusual time entries and project-hour forecasts from the current entries.
 
-Outliers are judged against the entry's own user and project with robust
-statistics: the median and the median absolute deviation (MAD) of duration
-and of billed amount per hour, and the central range of start hours. The
-medians come from mergeable quantile sketches, so a group holding a third
-of all rows is summarised map-side like any other.
+Outliers are judged with robust statistics, the median and the median absolute
+deviation (MAD), of duration, start hour and billed amount per hour. An entry
+is compared with those of its own user and project; where they are too few,
+with the user's, then with the project's. The medians come from mergeable
+quantile sketches, so a group holding a third of all rows is summarised
+map-side like any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.operators.reports import sum_hours
 
-GROUP = ("user_id", "project_id")
+#: Whom an entry is compared with, in order of preference.
+PEERS = (("user_id", "project_id"), ("user_id",), ("project_id",))
+#: The measures by the reason they give.
+MEASURES = {"duration": "duration", "start_hour": "time_of_day", "rate": "amount_rate"}
 
 
-def _robust(df: DataFrame, value: str, name: str, accuracy: int = 10000) -> DataFrame:
-    med = df.groupBy(*GROUP).agg(
-        F.percentile_approx(value, 0.5, accuracy).alias(f"{name}_median"), F.count(F.lit(1)).alias(f"{name}_n")
+def _distance(measure: str, typical: Column) -> Column:
+    if measure == "start_hour":
+        # An hour before midnight is close to an hour after it.
+        apart = F.abs(F.col(measure) - typical)
+        return F.least(apart, F.lit(24.0) - apart)
+    # Durations and rates spread by factors: many are short, and a few ordinary ones long.
+    return F.abs(F.ln(F.col(measure) / typical))
+
+
+def _usual(rows: DataFrame, keys: tuple[str, ...], accuracy: int = 10000) -> DataFrame:
+    """Per group and measure: number of values, median and MAD, as one struct named after both."""
+    middle = rows.groupBy(*keys).agg(
+        *[F.percentile_approx(m, 0.5, accuracy).alias(f"{m}_median") for m in MEASURES],
+        *[F.count(m).alias(f"{m}_n") for m in MEASURES],
     )
-    dev = df.join(med, list(GROUP)).withColumn("_dev", F.abs(F.col(value) - F.col(f"{name}_median")))
-    mad = dev.groupBy(*GROUP).agg(F.percentile_approx("_dev", 0.5, accuracy).alias(f"{name}_mad"))
-    return med.join(mad, list(GROUP))
+    spread = rows.join(middle, list(keys)).groupBy(*keys).agg(
+        *[F.percentile_approx(_distance(m, F.col(f"{m}_median")), 0.5, accuracy).alias(f"{m}_mad") for m in MEASURES]
+    )
+    stats = [
+        F.struct(F.col(f"{m}_n").alias("n"), F.col(f"{m}_median").alias("median"), F.col(f"{m}_mad").alias("mad"))
+        .alias("_".join((m, *keys)))
+        for m in MEASURES
+    ]
+    return middle.join(spread, list(keys)).select(*keys, *stats)
 
 
 def anomalous_entries(current: DataFrame, threshold: float = 3.5, min_entries: int = 8) -> DataFrame:
-    """One row per (entry, reason): duration, start hour or billed rate far from the group's usual."""
+    """One row per (entry, reason): duration, start hour or billed rate far from what is usual.
+
+    Far means over ``threshold`` standard deviations, estimated from the MAD
+    and taken as one hour of the day, or about a tenth of the median, at least.
+    Durations and rates are compared on a log scale, so empty ones are not
+    judged. An entry whose user and project both have under ``min_entries``
+    entries has nothing to be compared with.
+    """
+    rate = F.col("billable_amount") * 3600.0 / F.col("duration_seconds")
     rows = current.where(F.col("user_id") != "").select(
         "entry_id",
-        *GROUP,
+        "user_id",
+        "project_id",
         F.col("duration_seconds").cast("double").alias("duration"),
-        F.hour("start_time").alias("start_hour"),
-        F.when(F.col("duration_seconds") > 0, F.col("billable_amount") * 3600.0 / F.col("duration_seconds")).alias("rate"),
-    )
-    dur = _robust(rows, "duration", "d")
-    rate = _robust(rows.where(F.col("rate").isNotNull() & (F.col("rate") > 0)), "rate", "r")
-    hours = rows.where(F.col("start_hour").isNotNull()).groupBy(*GROUP).agg(
-        F.percentile_approx("start_hour", [0.01, 0.99], 10000).alias("_hr")
-    )
-    scored = rows.join(dur, list(GROUP), "left").join(rate, list(GROUP), "left").join(hours, list(GROUP), "left")
-    # 1.4826 scales the MAD to a standard deviation for normally spread values.
-    z_d = (F.col("duration") - F.col("d_median")) / (F.lit(1.4826) * F.col("d_mad"))
-    z_r = (F.col("rate") - F.col("r_median")) / (F.lit(1.4826) * F.col("r_mad"))
-    checks = F.array(
-        F.when((F.col("d_n") >= min_entries) & (F.col("d_mad") > 0) & (F.abs(z_d) > threshold),
-               F.struct(F.lit("duration").alias("reason"), F.col("duration").alias("value"), F.col("d_median").alias("typical"))),
-        # Rates are often nearly constant within a group, so a rate must also be
-        # a quarter or more away from the group's median to count.
-        F.when((F.col("r_n") >= min_entries) & (F.col("r_mad") > 0) & (F.abs(z_r) > threshold)
-               & (F.abs(F.col("rate") - F.col("r_median")) > F.lit(0.25) * F.abs(F.col("r_median"))),
-               F.struct(F.lit("amount_rate").alias("reason"), F.col("rate").alias("value"), F.col("r_median").alias("typical"))),
-        F.when((F.col("d_n") >= min_entries) & ((F.col("start_hour") < F.col("_hr")[0]) | (F.col("start_hour") > F.col("_hr")[1])),
-               F.struct(F.lit("time_of_day").alias("reason"), F.col("start_hour").cast("double").alias("value"),
-                        ((F.col("_hr")[0] + F.col("_hr")[1]) / 2.0).alias("typical"))),
-    )
-    flagged = scored.select("entry_id", *GROUP, F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("_c"))
-    return flagged.select("entry_id", *GROUP, "_c.reason", "_c.value", "_c.typical")
+        F.hour("start_time").cast("double").alias("start_hour"),
+        F.when((F.col("duration_seconds") > 0) & (F.col("billable_amount") > 0), rate).alias("rate"),
+    ).checkpoint()
+    scored = rows
+    for keys in PEERS:
+        scored = scored.join(_usual(rows, keys), list(keys), "left")
+    checks = []
+    for measure, reason in MEASURES.items():
+        peers = [F.col("_".join((measure, *keys))) for keys in PEERS]
+        usual = F.coalesce(*[F.when(p["n"] >= min_entries, p) for p in peers])
+        least = F.lit(1.0 if measure == "start_hour" else 0.1)
+        # 1.4826 scales the MAD to a standard deviation for normally spread values.
+        far = _distance(measure, usual["median"]) > threshold * F.greatest(1.4826 * usual["mad"], least)
+        found = F.struct(F.lit(reason).alias("reason"), F.col(measure).alias("value"), usual["median"].alias("typical"))
+        checks.append(F.when(far, found))
+    flagged = scored.select("entry_id", "user_id", "project_id", F.explode(F.array_compact(F.array(*checks))).alias("_c"))
+    return flagged.select("entry_id", "user_id", "project_id", "_c.reason", "_c.value", "_c.typical")
 
 
 def forecast_project_hours(
