@@ -18,8 +18,10 @@ from syncframe.llm.storage import stored
 
 #: Lines are alike if at most so many single-character edits apart.
 EDITS = 2
-#: Shorter lines ("}", "Yes.") carry structure rather than content and are left alone.
+#: In shorter lines ("Yes.", "No.") two edits make another text, so only equal ones are alike.
 LEAST_CHARS = 20
+#: Lines without any such character are blank, and never repeats.
+VISIBLE = r"(?U)\S"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -107,7 +109,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Find lines that stand for the second time or later in all of ``docs``.
 
     Lines of at least 20 characters are alike if two edits at most turn one
-    into the other, or if a chain of such lines connects them. The first of
+    into the other, or if a chain of such lines connects them. Shorter lines
+    are alike if they are equal, and blank ones are left alone. The first of
     them by ``doc_id`` and line number is the original, and the others repeat
     it. Returns ``doc_id`` and ``lines`` (sorted numbers from 0) for documents
     with repeats. Null texts have no lines; other columns are ignored. Equal
@@ -115,13 +118,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content")).where(
-        F.char_length("content") >= LEAST_CHARS
+        F.col("content").rlike(VISIBLE)
     )
     occurrences = stored(lines.select("doc_id", "line", F.xxhash64("content").alias("id")), "lines")
     buckets = stored(shared_keys(texts.mapInArrow(_segment_keys, "key bigint, id bigint")), "shared-segments")
     pairs = buckets.select("hub", "id").distinct()
     ids = buckets.select("id").distinct()
-    contents = lines.select(F.xxhash64("content").alias("id"), "content").join(ids, "id", "left_semi")
+    contents = lines.where(F.char_length("content") >= LEAST_CHARS).select(F.xxhash64("content").alias("id"), "content").join(ids, "id", "left_semi")
     contents = stored(contents.dropDuplicates(["id"]), "candidate-lines")
     beside = pairs.join(contents.toDF("hub", "left"), "hub").join(contents.toDF("id", "right"), "id")
     measured = beside.select("hub", "id", "left", "right").mapInArrow(
@@ -143,12 +146,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Take repeated lines out of the texts, and documents that held nothing else out of the table."""
+    """Take repeated lines out of the texts, and documents that held nothing else but blank lines out of the table."""
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda line, number: ~F.array_contains("lines", number))
     joined = docs.join(repeated_lines(docs), "doc_id", "left")
     changed = joined.withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    return changed.where("lines is null or trim(text) != ''").select(docs.columns)
+    return changed.where(F.col("lines").isNull() | F.col("text").rlike(VISIBLE)).select(docs.columns)
 
 
 def document_line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

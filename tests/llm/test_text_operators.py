@@ -77,19 +77,28 @@ def test_repeated_lines_match_all_edit_distances(spark):
             place = DRAW.randrange(len(line))
             line[place : place + DRAW.randint(0, 1)] = DRAW.choice(["", "x", "é"])
         lines.append("".join(line))
-    texts = [None, "", "short", "short", *["\n".join(lines[i : i + 3]) for i in range(0, 60, 3)]]
-    placed = [(d, n, line) for d, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if len(line) >= 20]
-    roots = components(range(len(placed)), lambda a, b: edits(placed[a][2], placed[b][2]) <= 2)
+    texts = [None, "", "short", "short", *["\n".join(lines[i : i + 3]) for i in range(0, 60, 3)], "shorn\n\n \n", "\n \n"]
+    placed = [(d, n, line) for d, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if line.strip()]
+    alike = lambda a, b: a == b or min(len(a), len(b)) >= 20 and edits(a, b) <= 2
+    roots = components(range(len(placed)), lambda a, b: alike(placed[a][2], placed[b][2]))
     expected = {}
     for i, (doc, number, _) in enumerate(placed):
         if roots[i] != i:
             expected.setdefault(doc, []).append(number)
     assert {r.doc_id: r.lines for r in repeated_lines(table(spark, texts)).collect()} == expected
     kept = {r.doc_id: r.text for r in without_repeated_lines(table(spark, texts)).collect()}
-    assert kept[0] is None and kept[2] == kept[3] == "short"
+    assert kept[0] is None and kept[1] == "" and kept[2] == "short" and 3 not in kept
+    assert kept[24] == texts[24] and kept[25] == texts[25]
     assert repeated_lines(table(spark, texts).limit(0)).count() == 0
 
 
+def test_documents_of_repeated_lines_are_dropped_with_their_short_and_blank_lines(spark):
+    long = prose(12)
+    texts = [f"{long}\n\nLes.", f"{long}\n\nLes.", f"Les.\n \n\t\n{long}\n", f"{long}\nLas."]
+    kept = {r.doc_id: r.text for r in without_repeated_lines(table(spark, texts)).collect()}
+    assert kept == {0: texts[0], 3: "Las."}
+
+
 @pytest.mark.parametrize("pass_bytes", [10**6, 150])
 def test_benchmark_hits_match_a_walk_over_all_windows(spark, monkeypatch, pass_bytes):
     monkeypatch.setattr(decontamination, "PASS_BYTES", pass_bytes)
