@@ -24,6 +24,17 @@ DISCOUNT = 0.75
 SPACE, EDGE = 0x20, 0
 UNKNOWN = "und"
 
+#: One in so many labelled texts is kept from a first fit, to see how well each language foresees unseen texts.
+HELD_OUT = 4
+#: Limits are set for lengths of 1, 2, 4 ... letters, from at least so many texts where there are as many.
+SIZES, LEAST_TEXTS = 32, 20
+#: A limit lies at this quantile of the texts' entropies at least.
+QUANTILE = 0.99
+#: Texts may quote other languages: this share of a text may be no better foreseen than by a blind guess.
+QUOTED = 0.4
+#: Entropies are counted in steps of this part of a nat.
+STEPS = 50
+
 SCORE_SCHEMA = "doc_id bigint, lang_pred string, score double, entropy double, accepted boolean"
 
 
@@ -129,17 +140,10 @@ class LanguageModels:
     def __init__(self, counts: pd.DataFrame):
         self.langs = sorted(counts["lang"].unique())
         self.models, self.known = [], np.unique(counts["key"].to_numpy().view(np.uint64))
-        ceilings = []
         for lang in self.langs:
             own = counts[counts["lang"] == lang]
             keys, n = own["key"].to_numpy().view(np.uint64), own["n"].to_numpy()
-            model = CharacterModel(keys, n)
-            self.models.append(model)
-            bits = -np.log(model.probability(keys))
-            mean = np.average(bits, weights=n)
-            # A text is foreign once the model foresees its letters no better than a blind guess.
-            ceilings.append((np.log(model.letters), np.average((bits - mean) ** 2, weights=n) ** 0.5))
-        self.ceilings = np.array(ceilings).reshape(-1, 2)
+            self.models.append(CharacterModel(keys, n))
         self.logs = self._logs(self.known)
 
     def _logs(self, keys: np.ndarray) -> np.ndarray:
@@ -147,16 +151,73 @@ class LanguageModels:
             return np.zeros((len(keys), 0), np.float32)
         return np.stack([np.log(m.probability(keys)) for m in self.models], axis=1).astype(np.float32)
 
-    def entropies(self, keys: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Mean negative log-probability per character, one row for each text and one column for each language."""
+    def surprises(self, keys: np.ndarray) -> np.ndarray:
+        """Negative log-probability of each n-gram's last character, one column for each language."""
         at, found = _find(self.known, keys)
         logs = self.logs[at]
         new, place = np.unique(keys[~found], return_inverse=True)
         if len(new):
             logs[~found] = self._logs(new)[place]
-        sums = np.add.reduceat(np.vstack([logs, np.zeros((1, logs.shape[1]), np.float32)]), first[:-1], dtype=np.float64)
-        lengths = np.diff(first)
-        return -np.where(lengths[:, None] > 0, sums, 0) / np.maximum(lengths, 1)[:, None]
+        return -logs
+
+
+def entropies(surprises: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Mean surprise per character, one row for each text and one column for each language."""
+    sums = np.add.reduceat(np.vstack([surprises, np.zeros((1, surprises.shape[1]), np.float32)]), first[:-1], dtype=np.float64)
+    lengths = np.diff(first)
+    return np.where(lengths[:, None] > 0, sums, 0) / np.maximum(lengths, 1)[:, None]
+
+
+def _beginnings(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """Entropies of the first 1, 2, 4 ... characters of labelled texts under their own language.
+
+    Texts that resemble another language more than their own are left out, since their label may be wrong.
+    """
+    models = shared.value
+    for part in slices(batches):
+        keys, first = ngrams(part.column("text").to_pylist())
+        if not len(keys) or not models.langs:
+            continue
+        surprises = models.surprises(keys)
+        langs = np.array(part.column("lang").to_pylist())
+        best = entropies(surprises, first).argmin(axis=1)
+        right = np.array(models.langs)[best] == langs
+        own = surprises[np.arange(len(keys)), np.repeat(best, np.diff(first))]
+        sums = np.append(0, np.cumsum(own, dtype=np.float64))
+        for size in range(SIZES):
+            has = right & (np.diff(first) >= 1 << size)
+            start = first[:-1][has]
+            steps = np.ceil((sums[start + (1 << size)] - sums[start]) / (1 << size) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(langs[has], pa.string()), pa.array(np.full(len(start), size)), pa.array(steps)],
+                names=["lang", "size", "step"],
+            )
+
+
+def limits(models: LanguageModels, seen: pd.DataFrame) -> np.ndarray:
+    """The highest entropy of a text that passes for each language (rows) and each size (columns).
+
+    ``seen`` counts held-out texts (``n``) by ``lang``, ``size`` and entropy
+    ``step``. Sizes with few texts borrow those of the next shorter sizes. A
+    language without held-out texts passes what it foresees better than a
+    blind guess does.
+    """
+    result = np.zeros((len(models.langs), SIZES))
+    for row, (lang, model) in enumerate(zip(models.langs, models.models)):
+        result[row] = blind = np.log(model.letters)
+        own = seen[seen["lang"] == lang]
+        if not len(own):
+            continue
+        counts = np.zeros((SIZES, own["step"].max() + 1), np.int64)
+        counts[own["size"], own["step"]] = own["n"]
+        for size in range(SIZES):
+            least = size
+            while least and counts[least : size + 1].sum() < LEAST_TEXTS:
+                least -= 1
+            up_to = counts[least : size + 1].sum(axis=0).cumsum()
+            middle, high = np.searchsorted(up_to, np.array([0.5, QUANTILE]) * up_to[-1]) / STEPS
+            result[row, size] = max(high, middle + QUOTED * (blind - middle))
+    return result
 
 
 def _scored(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
@@ -167,14 +228,13 @@ def _scored(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterat
         n = part.num_rows
         langs, score, entropy, accepted = [UNKNOWN] * n, np.zeros(n), np.full(n, np.nan), np.zeros(n, bool)
         if models.langs:
-            bits = models.entropies(keys, first)
+            bits = entropies(models.surprises(keys), first)
             best = bits.argmin(axis=1)
             least = bits[np.arange(n), best]
             length = np.maximum(np.diff(first), 1)
             # Confidence is the share of the best language in the likelihood per character.
             score = np.where(lettered, 1 / np.exp(least[:, None] - bits).sum(axis=1), 0.0)
-            ceiling, spread = models.ceilings[best].T
-            accepted = lettered & (least <= ceiling + 4 * spread / length**0.5)
+            accepted = lettered & (least <= models.limits[best, np.log2(length).astype(int)])
             entropy = np.where(lettered, least, np.nan)
             langs = [models.langs[b] if has else UNKNOWN for b, has in zip(best, lettered)]
         yield pa.RecordBatch.from_arrays(
@@ -188,10 +248,26 @@ def train(labelled: DataFrame) -> LanguageModels:
 
     All texts are counted where they lie. Only n-grams above a fixed share of
     their language's characters reach the driver, so the models are bounded.
+    A first fit on three quarters of the texts scores the others, which sets
+    the entropies that texts of each language and length may have.
     """
-    texts = labelled.where("text is not null and lang is not null").select("text", "lang")
-    counts = texts.mapInArrow(_counted, "lang string, key bigint, n bigint").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "ngram-counts")
+    held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
+    texts = labelled.where("text is not null and lang is not null").select("text", "lang", held_out.alias("held_out"))
+    count = lambda part: stored(_summed(part.mapInArrow(_counted, "lang string, key bigint, n bigint")), "ngram-counts")
+    most, rest = count(texts.where("not held_out")), count(texts.where("held_out"))
+    shared = labelled.sparkSession.sparkContext.broadcast(_fitted(most))
+    scored = texts.where("held_out").mapInArrow(partial(_beginnings, shared=shared), "lang string, size bigint, step bigint")
+    seen = scored.groupBy("lang", "size", "step").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    models = _fitted(_summed(most.union(rest)))
+    models.limits = limits(models, seen)
+    return models
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("lang", "key").agg(F.sum("n").alias("n"))
+
+
+def _fitted(counts: DataFrame) -> LanguageModels:
     least = counts.groupBy("lang").agg((F.sum("n") * RAREST).alias("least"))
     return LanguageModels(counts.join(F.broadcast(least), "lang").where("n >= least").select("lang", "key", "n").toPandas())
 
@@ -200,9 +276,9 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """The most likely language of every whole text, by the lowest entropy per character.
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (confidence from 0 to 1),
-    ``entropy`` and ``accepted``: false for texts whose letters even the best
-    model foresees no better than a blind guess would, allowing for their length. Null texts and texts without a letter are
-    ``und`` with score 0 and are not accepted; so is everything if there are no
+    ``entropy`` and ``accepted``: false for texts that even the best model
+    foresees clearly worse than unseen texts of its language and of their
+    length. Null texts and texts without a letter are ``und`` with score 0 and are not accepted; so is everything if there are no
     models. Ties go to the first language in sorted order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)

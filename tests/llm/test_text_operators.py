@@ -142,6 +142,17 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.lang_pred for r in identify(table(spark, texts), empty).collect()} == {"und"}
 
 
+def test_texts_in_a_language_that_was_never_learned_are_rejected(spark):
+    # All three have the same letters and syllables, but each has its own words.
+    syllables = [a + b for a in "bcdfghjklmnpqrstvwxz" for b in "aeiou"]
+    parts = {lang: ["".join(DRAW.choices(syllables, k=3)) for _ in range(60)] for lang in ("aa", "bb", "cc")}
+    write = lambda lang, n: " ".join(DRAW.choices(parts[lang], k=n))
+    models = train(spark.createDataFrame([(write(lang, 40), lang) for lang in ("aa", "bb") for _ in range(40)], "text string, lang string"))
+    texts = [write(lang, n) for lang in parts for n in (10, 25, 200) for _ in range(10)]
+    accepted = [r.accepted for r in identify(table(spark, texts), models).orderBy("doc_id").collect()]
+    assert all(accepted[:60]) and not any(accepted[60:])
+
+
 def test_personal_data_by_format_and_by_introduction(spark):
     # Made-up addresses and numbers.
     texts = [None, "", "a@b.c_d@e.f x.y@z", "1.2.3.4.5.6.7.8 300.1.1.1", "4111 1111-1111 1111 and 4111111111111112",
