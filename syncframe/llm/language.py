@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from dataclasses import dataclass, field
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +21,6 @@ from syncframe.llm.storage import stored
 
 #: Characters of an n-gram; four fit one 64-bit key.
 ORDER = 4
-#: N-grams rarer than this share of a language's characters are left to the shorter contexts.
-#: So a language has at most a million n-grams, however large the corpus is.
-RAREST = 1e-6
 DISCOUNT = 0.75
 SPACE, EDGE = 0x20, 0
 UNKNOWN = "und"
@@ -111,14 +112,13 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class CharacterModel:
     """Interpolated Kneser-Ney probabilities of a character after up to three others."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        self.levels = [_Level(keys, counts)]
-        for n in range(ORDER - 1, 0, -1):
-            # Shorter n-grams count in how many different characters come before them.
-            keys, counts = np.unique(keys & np.uint64((1 << 16 * n) - 1), return_counts=True)
-            self.levels.append(_Level(keys, counts))
+    def __init__(self, ngrams: pd.DataFrame):
+        self.levels = []
+        for length in range(ORDER, 0, -1):
+            own = ngrams[ngrams["length"] == length]
+            keys, counts = own["key"].to_numpy().view(np.uint64), own["n"].to_numpy()
+            order = np.argsort(keys)
+            self.levels.append(_Level(keys[order], counts[order]))
         self.letters = len(self.levels[-1].keys) + 1
 
     def probability(self, keys: np.ndarray, level: int = 0) -> np.ndarray:
@@ -137,13 +137,10 @@ class CharacterModel:
 class LanguageModels:
     """Models of all languages over one sorted array of the n-grams that any of them knows."""
 
-    def __init__(self, counts: pd.DataFrame):
-        self.langs = sorted(counts["lang"].unique())
-        self.models, self.known = [], np.unique(counts["key"].to_numpy().view(np.uint64))
-        for lang in self.langs:
-            own = counts[counts["lang"] == lang]
-            keys, n = own["key"].to_numpy().view(np.uint64), own["n"].to_numpy()
-            self.models.append(CharacterModel(keys, n))
+    def __init__(self, ngrams: pd.DataFrame):
+        self.langs = sorted(ngrams["lang"].unique())
+        self.known = np.unique(ngrams["key"][ngrams["length"] == ORDER].to_numpy().view(np.uint64))
+        self.models = [CharacterModel(ngrams[ngrams["lang"] == lang]) for lang in self.langs]
         self.logs = self._logs(self.known)
 
     def _logs(self, keys: np.ndarray) -> np.ndarray:
@@ -161,6 +158,25 @@ class LanguageModels:
         return -logs
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """Where the n-grams of all languages lie, and the limits of :func:`limits`."""
+
+    files: tuple[str, ...]
+    limits: np.ndarray = field(default_factory=lambda: np.zeros((0, SIZES)))
+
+
+@lru_cache(maxsize=1)
+def _loaded(files: tuple[str, ...]) -> LanguageModels:
+    """Read all n-grams from the shared folder, once for each worker process."""
+    parts = []
+    for file in files:
+        # Hadoop's names for S3 are its own.
+        system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
+        parts.append(pq.read_table(path, filesystem=system, partitioning=None, read_dictionary=["lang"]))
+    return LanguageModels(pa.concat_tables(parts).unify_dictionaries().to_pandas())
+
+
 def entropies(surprises: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Mean surprise per character, one row for each text and one column for each language."""
     sums = np.add.reduceat(np.vstack([surprises, np.zeros((1, surprises.shape[1]), np.float32)]), first[:-1], dtype=np.float64)
@@ -168,12 +184,12 @@ def entropies(surprises: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(lengths[:, None] > 0, sums, 0) / np.maximum(lengths, 1)[:, None]
 
 
-def _beginnings(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+def _beginnings(batches: Iterator[pa.RecordBatch], stored_models: StoredModels) -> Iterator[pa.RecordBatch]:
     """Entropies of the first 1, 2, 4 ... characters of labelled texts under their own language.
 
     Texts that resemble another language more than their own are left out, since their label may be wrong.
     """
-    models = shared.value
+    models = _loaded(stored_models.files)
     for part in slices(batches):
         keys, first = ngrams(part.column("text").to_pylist())
         if not len(keys) or not models.langs:
@@ -194,17 +210,18 @@ def _beginnings(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.Record
             )
 
 
-def limits(models: LanguageModels, seen: pd.DataFrame) -> np.ndarray:
-    """The highest entropy of a text that passes for each language (rows) and each size (columns).
+def limits(letters: dict[str, int], seen: pd.DataFrame) -> np.ndarray:
+    """The highest entropy of a text that passes for each language (rows, sorted) and each size (columns).
 
+    ``letters`` has the number of different characters of each language.
     ``seen`` counts held-out texts (``n``) by ``lang``, ``size`` and entropy
     ``step``. Sizes with few texts borrow those of the next shorter sizes. A
     language without held-out texts passes what it foresees better than a
     blind guess does.
     """
-    result = np.zeros((len(models.langs), SIZES))
-    for row, (lang, model) in enumerate(zip(models.langs, models.models)):
-        result[row] = blind = np.log(model.letters)
+    result = np.zeros((len(letters), SIZES))
+    for row, lang in enumerate(sorted(letters)):
+        result[row] = blind = np.log(letters[lang] + 1)
         own = seen[seen["lang"] == lang]
         if not len(own):
             continue
@@ -220,7 +237,8 @@ def limits(models: LanguageModels, seen: pd.DataFrame) -> np.ndarray:
     return result
 
 
-def _scored(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
+def _scored(batches: Iterator[pa.RecordBatch], stored_models: StoredModels) -> Iterator[pa.RecordBatch]:
+    models = _loaded(stored_models.files)
     for part in slices(batches):
         keys, first = ngrams(part.column("text").to_pylist())
         letters = np.append(0, np.cumsum(keys & np.uint64(0xFFFF) != SPACE))
@@ -234,7 +252,7 @@ def _scored(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterat
             length = np.maximum(np.diff(first), 1)
             # Confidence is the share of the best language in the likelihood per character.
             score = np.where(lettered, 1 / np.exp(least[:, None] - bits).sum(axis=1), 0.0)
-            accepted = lettered & (least <= models.limits[best, np.log2(length).astype(int)])
+            accepted = lettered & (least <= stored_models.limits[best, np.log2(length).astype(int)])
             entropy = np.where(lettered, least, np.nan)
             langs = [models.langs[b] if has else UNKNOWN for b, has in zip(best, lettered)]
         yield pa.RecordBatch.from_arrays(
@@ -243,36 +261,41 @@ def _scored(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterat
         )
 
 
-def train(labelled: DataFrame) -> LanguageModels:
+def train(labelled: DataFrame) -> StoredModels:
     """Fit one model for each ``lang`` on every ``text``; rows without either are ignored.
 
-    All texts are counted where they lie. Only n-grams above a fixed share of
-    their language's characters reach the driver, so the models are bounded.
-    A first fit on three quarters of the texts scores the others, which sets
-    the entropies that texts of each language and length may have.
+    All texts are counted where they lie, and all n-grams stay in the shared
+    folder, from which tasks read them. A first fit on three quarters of the
+    texts scores the others, which sets the entropies that texts of each
+    language and length may have.
     """
     held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
     texts = labelled.where("text is not null and lang is not null").select("text", "lang", held_out.alias("held_out"))
     count = lambda part: stored(_summed(part.mapInArrow(_counted, "lang string, key bigint, n bigint")), "ngram-counts")
     most, rest = count(texts.where("not held_out")), count(texts.where("held_out"))
-    shared = labelled.sparkSession.sparkContext.broadcast(_fitted(most))
-    scored = texts.where("held_out").mapInArrow(partial(_beginnings, shared=shared), "lang string, size bigint, step bigint")
+    first = StoredModels(tuple(_all_lengths(most).inputFiles()))
+    scored = texts.where("held_out").mapInArrow(partial(_beginnings, stored_models=first), "lang string, size bigint, step bigint")
     seen = scored.groupBy("lang", "size", "step").agg(F.count(F.lit(1)).alias("n")).toPandas()
-    models = _fitted(_summed(most.union(rest)))
-    models.limits = limits(models, seen)
-    return models
+    ngrams = _all_lengths(_summed(most.union(rest)))
+    letters = {r["lang"]: r["count"] for r in ngrams.where("length = 1").groupBy("lang").count().collect()}
+    return StoredModels(tuple(ngrams.inputFiles()), limits(letters, seen))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "key").agg(F.sum("n").alias("n"))
 
 
-def _fitted(counts: DataFrame) -> LanguageModels:
-    least = counts.groupBy("lang").agg((F.sum("n") * RAREST).alias("least"))
-    return LanguageModels(counts.join(F.broadcast(least), "lang").where("n >= least").select("lang", "key", "n").toPandas())
+def _all_lengths(counts: DataFrame) -> DataFrame:
+    """Add the shorter n-grams, which count in how many different characters come before them."""
+    levels = [counts.select("lang", "key", "n")]
+    for length in range(ORDER - 1, 0, -1):
+        ending = F.col("key").bitwiseAND(F.lit((1 << 16 * length) - 1)).alias("key")
+        levels.append(levels[-1].select("lang", ending).groupBy("lang", "key").agg(F.count(F.lit(1)).alias("n")))
+    rows = [level.withColumn("length", F.lit(ORDER - k)) for k, level in enumerate(levels)]
+    return stored(reduce(DataFrame.union, rows), "ngrams")
 
 
-def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def identify(docs: DataFrame, models: StoredModels) -> DataFrame:
     """The most likely language of every whole text, by the lowest entropy per character.
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (confidence from 0 to 1),
@@ -281,12 +304,7 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     length. Null texts and texts without a letter are ``und`` with score 0 and are not accepted; so is everything if there are no
     models. Ties go to the first language in sorted order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    return docs.select("doc_id", "text").mapInArrow(partial(_from_broadcast, shared=shared), SCORE_SCHEMA)
-
-
-def _from_broadcast(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    return _scored(batches, shared.value)
+    return docs.select("doc_id", "text").mapInArrow(partial(_scored, stored_models=models), SCORE_SCHEMA)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

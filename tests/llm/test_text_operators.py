@@ -153,6 +153,14 @@ def test_texts_in_a_language_that_was_never_learned_are_rejected(spark):
     assert all(accepted[:60]) and not any(accepted[60:])
 
 
+def test_rare_ngrams_count_however_large_the_corpus_is(spark):
+    rare = "quick brown fox jumps over"
+    rows = [("lo mi " * 500_000, "aa"), (rare, "aa"), ("sch ung ein " * 10, "bb")]
+    models = train(spark.createDataFrame(rows, "text string, lang string"))
+    found = identify(table(spark, [rare]), models).first()
+    assert found.lang_pred == "aa" and found.entropy < 1.5
+
+
 def test_personal_data_by_format_and_by_introduction(spark):
     # Made-up addresses and numbers.
     texts = [None, "", "a@b.c_d@e.f x.y@z", "1.2.3.4.5.6.7.8 300.1.1.1", "4111 1111-1111 1111 and 4111111111111112",
