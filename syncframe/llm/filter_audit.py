@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from itertools import permutations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from syncframe.session import run_dir
+from syncframe.sinks.tables import TableStore
 
 #: Filters by letter; the last one fails every copy of a text but the first. A document's mask has a bit for each it fails.
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 
 SPACE = r"[\x20\x09-\x0D]+"
+#: Stands for a null id, which is larger than all others.
 LAST_ID = 2**63 - 1
 
-MEMBERS = "text_digest binary, mask int, part string, good int, toxic int, least bigint, at_least bigint, documents bigint"
-CHANGES = "part string, mask int, good int, toxic int, documents bigint"
-STATE = "least bigint, parts array<string>, good array<int>, toxic array<int>, documents array<bigint>"
+#: What is told apart of a text's documents, and what is counted.
+MEMBER = ("text_digest", "mask", "part", "good", "toxic")
+COUNTER = ("part", "mask", "good", "toxic")
 
 
 def failed_filters(text: Column) -> Column:
@@ -39,70 +38,82 @@ def failed_filters(text: Column) -> Column:
     return sum((F.when(f, 1 << i).otherwise(0) for i, f in enumerate(failures)), F.lit(0)).cast("int")
 
 
-def _gathered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sum up equal texts before they are sent on, so that a very common one is a few rows."""
-    keys = ["text_digest", "mask", "part", "good", "toxic"]
-    for frame in frames:
-        groups = frame.groupby(keys, sort=False)["doc_id"]
-        frame["least"] = groups.transform("min")
-        frame["at_least"] = (frame["doc_id"] == frame["least"]).astype("int64")
-        yield frame.groupby(keys, sort=False, as_index=False).agg(
-            least=("least", "first"), at_least=("at_least", "sum"), documents=("doc_id", "size")
-        )
-
-
-def _recount(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count a text's documents as copies, except those with its smallest id so far; take that back when a smaller one comes."""
-    mask, changes = key[1], []
-    least, first = LAST_ID, {}
-    if state.exists:
-        least, *columns = state.get
-        first = {member: n for *member, n in zip(*columns) for member in [tuple(member)]}
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            member, copies = (row.part, int(row.good), int(row.toxic)), int(row.documents)
-            if row.least < least:
-                for old, n in first.items():
-                    changes += [(old[0], mask, *old[1:], -n), (old[0], mask | COPY, *old[1:], n)]
-                least, first = int(row.least), {}
-            if row.least == least:
-                first[member] = first.get(member, 0) + int(row.at_least)
-                changes.append((member[0], mask, *member[1:], int(row.at_least)))
-                copies -= int(row.at_least)
-            if copies:
-                changes.append((member[0], mask | COPY, *member[1:], copies))
-    state.update((least, *(list(c) for c in zip(*((*member, n) for member, n in first.items())))))
-    yield pd.DataFrame(changes, columns=["part", "mask", "good", "toxic", "documents"])
-
-
-def failure_counts(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """Documents by part, failed filters and labels, counted by running a stream over all that has arrived.
+def _arrived(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents of each text: how many, and the smallest id with its number of rows.
 
-    ``docs`` is a streaming table with ``doc_id``, ``text`` and ``lang``. Each
-    text has a state with its smallest id so far. Counts are kept as changes,
-    under ``folder`` like the progress: a restart goes on where the last run
-    stopped, and later files only add to the counts.
+    Rows are first summed up by id, then by text where they are read, so a
+    text that most documents share is sent on as a few rows.
     """
     text = F.coalesce("text", F.lit(""))
     judged = docs.select(
-        F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), F.coalesce("lang", F.lit("")).alias("part"),
-        F.unhex(F.sha2(text, 256)).alias("text_digest"), failed_filters(text).alias("mask"),
+        "doc_id", F.unhex(F.sha2(text, 256)).alias("text_digest"), failed_filters(text).alias("mask"),
+        F.coalesce("lang", F.lit("")).alias("part"),
     )
-    known = labels.where("doc_id is not null").groupBy("doc_id").agg(
+    known = labels.groupBy("doc_id").agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
     )
-    judged = judged.join(known, "doc_id", "left").fillna(0, ["good", "toxic"])
-    changes = (
-        judged.mapInPandas(_gathered, MEMBERS)
-        .groupBy("text_digest", "mask")
-        .applyInPandasWithState(_recount, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
+    by_id = judged.join(known, "doc_id", "left").fillna(0, ["good", "toxic"]).groupBy("doc_id", *MEMBER).count()
+    lowest = F.min(F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "count")).alias("lowest")
+    members = by_id.groupBy(*MEMBER).agg(lowest, F.sum("count").alias("arrived"))
+    return members.select(*MEMBER, F.col("lowest.id").alias("least"), F.col("lowest.count").alias("first"), "arrived")
+
+
+def _recounted(before: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """The state of every text after a batch: its smallest id, and who had and who has the documents that count as first."""
+    rows = arrived.withColumn("was_first", F.lit(0).cast("bigint"))
+    if before is not None:
+        held = before.where("first > 0").withColumns({"was_first": F.col("first"), "arrived": F.lit(0).cast("bigint")})
+        rows = rows.unionByName(held)
+    # A text has few rows here, one or two for each kind of member.
+    low = F.min("least").over(Window.partitionBy("text_digest"))
+    first = F.when(F.col("least") == F.col("low"), F.col("first")).otherwise(0)
+    return rows.withColumn("low", low).groupBy(*MEMBER).agg(
+        F.min("low").alias("least"), F.sum(first).alias("first"),
+        F.sum("was_first").alias("was_first"), F.sum("arrived").alias("arrived"),
     )
-    counters = f"{folder}/changes"
-    changes.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start(
-        counters, format="parquet", outputMode="append"
-    ).awaitTermination()
-    stored = docs.sparkSession.read.schema(CHANGES).parquet(counters)
-    return stored.groupBy("part", "mask", "good", "toxic").agg(F.sum("documents").alias("documents")).where("documents > 0")
+
+
+def failure_counts(docs: DataFrame, labels: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
+    """Documents by part, failed filters and labels, counted by running a stream over all that has arrived.
+
+    ``docs`` is a streaming table with ``doc_id``, ``text`` and ``lang``;
+    ``labels`` has ``doc_id``, ``quality`` and ``toxic``. Null texts and parts
+    are empty; a null id is larger than all others and has no labels; of
+    repeated labels any 1 counts; repeated rows of the smallest id all count as first.
+
+    ``store`` keeps the smallest id of each text, and the counters. When a
+    smaller id arrives, the documents counted as first so far are taken back
+    and counted as copies. A restart goes on where the last run stopped, and a
+    batch that is run again changes nothing: states are written by turns to
+    two tables, so the one a batch started from is still there.
+    """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        counters = store.read("counters") if store.exists("counters") else None
+        if counters is not None and not counters.where(F.col("batch") >= number).isEmpty():
+            return
+        last, own = f"texts_{(number + 1) % 2}", f"texts_{number % 2}"
+        before = store.read(last) if store.exists(last) else None
+        texts = store.write(own, _recounted(before, _arrived(batch, labels)))
+        store.release_superseded(own)
+        more = F.col("first") - F.col("was_first")
+        change = F.explode(F.array(
+            F.struct(F.col("mask").alias("failed"), more.alias("documents")),
+            F.struct(F.col("mask").bitwiseOR(COPY).alias("failed"), (F.col("arrived") - more).alias("documents")),
+        ))
+        changes = texts.select("part", "good", "toxic", change.alias("c")).select(
+            "part", F.col("c.failed").alias("mask"), "good", "toxic", "c.documents"
+        )
+        if counters is not None:
+            changes = changes.unionByName(counters.drop("batch"))
+        sums = changes.groupBy(*COUNTER).agg(F.sum("documents").alias("documents"))
+        store.write("counters", sums.withColumn("batch", F.lit(number).cast("bigint")))
+        store.release_superseded("counters")
+
+    docs.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    if not store.exists("counters"):
+        return store.spark.createDataFrame([], "part string, mask int, good int, toxic int, documents bigint")
+    return store.read("counters").where("documents > 0").drop("batch")
 
 
 def filter_interactions(counts: DataFrame) -> DataFrame:
@@ -145,4 +156,5 @@ def document_filter_interactions(spark: SparkSession, tables_dir: str, files_per
     pattern = os.path.join(tables_dir, "documents.{parquet}")
     docs = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
     labels = spark.read.parquet(os.path.join(tables_dir, "labels.parquet"))
-    return filter_interactions(failure_counts(docs, labels, run_dir(spark, "filter-audit")))
+    folder = run_dir(spark, "filter-audit")
+    return filter_interactions(failure_counts(docs, labels, TableStore(spark, folder), f"{folder}/_progress"))

@@ -13,6 +13,7 @@ from syncframe.llm import exact_duplicates as duplicates
 from syncframe.llm import hard_negatives as negatives
 from syncframe.llm.filter_audit import document_filter_interactions, failure_counts, filter_interactions
 from syncframe.llm.vector_search import integer_vector
+from syncframe.sinks.tables import TableStore
 
 LONG = "Long text, 長い \t" * 30_000
 
@@ -112,7 +113,7 @@ def test_filters_are_counted_alike_in_any_order_of_arrival(spark, tmp_path):
 
     def counted():
         stream = spark.readStream.schema("doc_id long, text string, lang string").parquet(docs)
-        return filter_interactions(failure_counts(stream, labels, str(tmp_path / "audit")))
+        return filter_interactions(failure_counts(stream, labels, TableStore(spark, str(tmp_path / "audit")), str(tmp_path / "progress")))
 
     assert {tuple(r) for r in counted().collect()} == expected
     _rows(tmp_path, spark, "documents", late, "doc_id long, text string, lang string")
