@@ -89,8 +89,10 @@ def _unequal(docs: DataFrame, prints: DataFrame) -> DataFrame:
     meet where they are read, and one text of each group and task is sent on.
     """
     shared = prints.groupBy(*FINGERPRINT).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
-    suspects = prints.join(shared, list(FINGERPRINT), "left_semi").select("doc_id", "raw_hash", *FINGERPRINT).distinct()
-    suspects = stored(suspects.withColumnRenamed("doc_id", "own_id"), "shared-fingerprints")
+    # Distinct before the join, so that Spark can split a fingerprint that very many documents have.
+    own = prints.select(F.col("doc_id").alias("own_id"), "raw_hash", *FINGERPRINT).distinct()
+    # They grow with the documents, so they are dealt out like the texts at any size.
+    suspects = stored(own.join(shared, list(FINGERPRINT), "left_semi"), "shared-fingerprints").hint("shuffle_hash")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("raw_hash")).join(
         suspects, F.col("doc_id").eqNullSafe(F.col("own_id")) & (suspects["raw_hash"] == F.xxhash64("text"))
     )
@@ -120,7 +122,8 @@ def exact_duplicates(docs: DataFrame, lanes: tuple[tuple[int, int], ...] = LANES
         prints = marked.withColumn("apart", F.when(F.col("apart"), F.col("text_sha256")).otherwise(""))
     order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")
     groups = prints.groupBy(*keys).agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("group_size"))
-    return prints.join(groups, keys).select(
+    # Stored, so that Spark can split a group that very many documents are in when it joins them.
+    return prints.join(stored(groups, "text-groups"), keys).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"
     )
 
