@@ -21,7 +21,7 @@ from syncframe.operators.lookup import build_person_lookup, build_project_lookup
 from syncframe.operators.merge import merge_classes, merge_upsert as upsert, refresh_rows
 from syncframe.plans import sync as S
 from syncframe.plans.runs import sync_all as run_all
-from syncframe.plans.runs import sync_new
+from syncframe.plans.runs import refresh_all, sync_late, sync_new
 from syncframe.plans.time_entries import ARRIVAL
 from syncframe.session import run_dir
 from syncframe.sinks.tables import TableStore
@@ -204,6 +204,20 @@ def sync_new_pulls(spark: SparkSession, tables_dir: str, store: TableStore) -> D
     )
 
 
+def sync_late_pages(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
+    """Apply the pages that landed after ``store`` made their run, and report per feed which ids they changed."""
+    changes = sync_late(spark, landing(spark, tables_dir), store, RUN_CLOCK)
+    return spark.createDataFrame([astuple(c) for c in changes], "feed string, added bigint, replaced bigint, kept bigint")
+
+
+def full_sync_all(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
+    """Replace every target in ``store`` by the latest run's rows, and report per feed what that removes."""
+    changes = refresh_all(spark, landing(spark, tables_dir), store, RUN_CLOCK)
+    return spark.createDataFrame(
+        [astuple(c) for c in changes], "feed string, submitted bigint, removed bigint, kept bigint, added bigint"
+    )
+
+
 # Reference SQL (DuckDB) over the landed tables.
 MERGE_MATCH_SQL = """
 WITH t AS (SELECT DISTINCT id FROM projects WHERE pulled_at < TIMESTAMPTZ '2025-04-01 00:00:00+00' AND id IS NOT NULL),

@@ -195,11 +195,12 @@ class TableStore:
         self._touch(f"{path}/{DROPPED}")
         self._touch(f"{path}/{COMMITTED}")
         self._written.setdefault(name, []).append(v)
+        self.release_superseded(name)
         return True
 
     def release_superseded(self, name: str) -> None:
-        """Delete what this store wrote of ``name`` and the current version no longer uses."""
-        current = self.current_version(name)
+        """Delete what this store wrote of ``name`` and the newest version, which may be a drop, no longer uses."""
+        current = max(self.committed_versions(name), default=None)
         parts = self.parts(name) or {}
         keep = []
         for v in self._written.get(name, []):
