@@ -181,7 +181,7 @@ def conform_to_schema(df: DataFrame, target: StructType) -> DataFrame:
             dt = dt.elementType
         if isinstance(dt, StructType) and isinstance(field.dataType, StringType):
             c = C.struct_to_json(c)
-        elif dt != field.dataType:
+        elif dt.simpleString() != field.dataType.simpleString():
             c = C.safe_cast(c, field.dataType)
         out.append(c.alias(field.name))
     return df.select(*out)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NullType, NumericType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, NullType, NumericType, StructField, StructType
 
 from syncframe.operators.entries import conform_to_schema
 
@@ -59,9 +59,51 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(prefix + c) for c in df.columns])
 
 
+def _alike(a: DataType, b: DataType) -> bool:
+    """Equal types, whatever they say about nulls inside."""
+    return a.simpleString() == b.simpleString()
+
+
+def common_type(a: DataType, b: DataType) -> DataType | None:
+    """The type that holds the values of both, or None: lists by element, structs by field, fields of ``a`` first."""
+    if _alike(a, b) or _is_void(b):
+        return a
+    if _is_void(a):
+        return b
+    if isinstance(a, NumericType) and isinstance(b, NumericType):
+        return DoubleType()
+    if isinstance(a, ArrayType) and isinstance(b, ArrayType):
+        element = common_type(a.elementType, b.elementType)
+        return None if element is None else ArrayType(element)
+    if isinstance(a, StructType) and isinstance(b, StructType):
+        theirs = {f.name: f.dataType for f in b.fields}
+        kinds = {f.name: common_type(f.dataType, theirs[f.name]) if f.name in theirs else f.dataType for f in a.fields}
+        kinds = {**kinds, **{n: t for n, t in theirs.items() if n not in kinds}}
+        return None if None in kinds.values() else StructType([StructField(n, t) for n, t in kinds.items()])
+    return None
+
+
+def reshaped(value: Column, have: DataType, want: DataType) -> Column:
+    """A value under a :func:`common_type` of its own; struct fields that it lacks are NULL."""
+    if _alike(have, want):
+        return value
+    if isinstance(want, ArrayType) and isinstance(have, ArrayType):
+        return F.transform(value, lambda x: reshaped(x, have.elementType, want.elementType))
+    if isinstance(want, StructType) and isinstance(have, StructType):
+        own = {f.name: f.dataType for f in have.fields}
+        fields = [
+            (reshaped(value.getField(f.name), own[f.name], f.dataType) if f.name in own else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in want.fields
+        ]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value.cast(want)
+
+
 def _widened(target: DataFrame, staging: DataFrame, name: str, staged_type: DataType) -> DataFrame:
     """The target, able to take the staged values of a column whose type differs without changing them."""
     kind = target.schema[name].dataType
+    if isinstance(kind, (ArrayType, StructType)) and (both := common_type(kind, staged_type)) is not None:
+        return target.withColumn(name, reshaped(F.col(f"`{name}`"), kind, both))
     if isinstance(kind, (ArrayType, MapType, StructType)) or isinstance(staged_type, (ArrayType, MapType, StructType)):
         return target
     value = F.col(f"`{name}`")
@@ -87,7 +129,8 @@ def merge_upsert(
     ``null_safe`` defaults to True for keys starting with ``_``. Type drift
     raises ``SchemaDrift`` unless ``conform`` is set, which coerces staging to
     the target's types first. Values that do not fit widen a numeric column
-    to double; any other loss raises ``SchemaDrift`` all the same.
+    to double, and lists and structs by element and field, new fields included;
+    any other loss raises ``SchemaDrift`` all the same.
     """
     if null_safe is None:
         null_safe = key.startswith("_")
@@ -99,6 +142,12 @@ def merge_upsert(
         for name, _, staged_type in evo.drifted:
             target = _widened(target, staging, name, staged_type)
         tgt_types = {f.name: f for f in target.schema.fields}
+        for name, _, staged_type in evo.drifted:
+            # The target can hold nested values as they are; conforming would cut them down to one type's shape.
+            kind = tgt_types[name].dataType
+            both = common_type(kind, staged_type) if isinstance(staged_type, (ArrayType, StructType)) else None
+            if both is not None and _alike(both, kind):
+                staging = staging.withColumn(name, reshaped(F.col(f"`{name}`"), staged_type, kind))
         conformed = StructType([tgt_types.get(f.name, f) for f in staging.schema.fields])
         staging = conform_to_schema(staging, conformed)
     staged = staging.where(F.col(key).isNotNull()).withColumn("__staged", F.lit(True))

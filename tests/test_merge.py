@@ -125,3 +125,20 @@ def test_parts_written_before_a_column_existed_read_it_as_null(spark):
     apply_pull(store, "t", old, "k", part=work_month())
     apply_pull(store, "t", spark.sql("select 'b' as k, date'2025-02-06' as date, 7 as n"), "k", part=work_month())
     assert _rows(store.read("t")) == [("a", dt.date(2025, 1, 5), None), ("b", dt.date(2025, 2, 6), 7)]
+
+
+def test_nested_columns_widen_by_element_and_field(spark):
+    target = spark.sql("select 1L id, array(1L, 2L) n, named_struct('a', 1L, 'b', 'x') s, array(named_struct('c', 1L)) l")
+    staged = spark.sql(
+        "select 2L id, array(1.5D) n, named_struct('b', 'y', 'd', array(true), 'a', 2.5D) s, array(named_struct('e', 'new'), null) l"
+    )
+    merged = merge_upsert(target, staged, "id", conform=True)
+    assert dict(merged.dtypes) == {
+        "id": "bigint", "n": "array<double>", "s": "struct<a:double,b:string,d:array<boolean>>", "l": "array<struct<c:bigint,e:string>>"
+    }
+    rows = {r.id: r for r in merged.collect()}
+    assert rows[1][1:] == ([1.0, 2.0], (1.0, "x", None), [(1, None)])
+    assert rows[2][1:] == ([1.5], (2.5, "y", [True]), [(None, "new"), None])
+    # Going back, values of the former types still fit.
+    again = {r.id: r for r in merge_upsert(merged, target, "id", conform=True).collect()}
+    assert again == rows
