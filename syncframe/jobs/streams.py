@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from syncframe.jobs.common import RUN_CLOCK, landing
 from syncframe.session import run_dir
 from syncframe.sinks.tables import TableStore
-from syncframe.streaming import upsert
+from syncframe.streaming import pages, upsert
 
 
 def stream_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_collection_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream raw collection pages into the collection targets; equals the replayed sync."""
     landing(spark, tables_dir)
     root = run_dir(spark, "collections-stream")
-    return upsert.stream_collection_pages(
+    return pages.stream_collection_pages(
         spark, tables_dir, TableStore(spark, root), f"{root}/_checkpoints/collection_pages",
         file_glob="collection_pages.parquet",
     )

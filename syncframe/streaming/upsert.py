@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 
 from syncframe.operators.dedup import top_one
 from syncframe.operators.entries import FLAT_COLUMNS, link_entries
-from syncframe.plans.collections import quarantine_unparseable
 from syncframe.plans.sync import merge_in_parts, staging_name, work_month
 from syncframe.plans.time_entries import dated_lookups, flat_with_arrival
 from syncframe.sinks.tables import TableStore
-from syncframe.sources import cursor_pages as P
-from syncframe.sources.landed import COLLECTION_PAGES, TIME_ENTRY
+from syncframe.sources.landed import TIME_ENTRY
 
 RANK = "_rank"
 
@@ -103,82 +101,3 @@ def stream_time_entries(
 
     _run(stream, apply, checkpoint)
     return store.read(name).select(*FLAT_COLUMNS)
-
-
-def _record_rank(version: Column) -> Column:
-    return F.struct(
-        F.col("pull_start"), F.col("pull_id"), version.alias("v"), F.col("chain_page"), F.col("value_index")
-    )
-
-
-def _version_value(collection_version: Column, record: Column) -> Column:
-    """The record's version as a comparable value: a time stamp, or the id itself."""
-    def stamp(field: str) -> Column:
-        return F.unix_micros(F.try_to_timestamp(F.get_json_object(record, f"$.{field}")))
-
-    return (
-        F.when(collection_version == "updatedAt", stamp("updatedAt"))
-        .when(collection_version == "updated_at", stamp("updated_at"))
-        .otherwise(F.get_json_object(record, "$.id").try_cast("bigint"))
-    )
-
-
-def stream_collection_pages(
-    spark: SparkSession,
-    source_dir: str,
-    store: TableStore,
-    checkpoint: str,
-    file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Apply raw page landings as they arrive; a pull is applied once its chain is complete.
-
-    Landings are kept in a stored table. Each micro-batch re-ranks the chains
-    of the pulls it touched; a pull whose chain ends (a page without a next
-    cursor) is applied to the collection targets, record by record, with the
-    last-writer-wins merge. The target is kept in parts by collection, and
-    landings that do not parse go to a quarantine table. Returns one row per
-    (collection, id).
-    """
-    reader = spark.readStream.schema(COLLECTION_PAGES).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
-    landings = "_landings"
-    target = "collection_records"
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        quarantine_unparseable(store, batch)
-        seen = store.read(landings) if store.exists(landings) else None
-        merged = batch if seen is None else seen.unionByName(batch).dropDuplicates(["page_id"])
-        pages = store.write(landings, merged)
-        store.release_superseded(landings)
-        touched = batch.select("collection", "pull_id").distinct()
-        pulls = pages.join(touched, ["collection", "pull_id"], "left_semi")
-        _, on_chain = P.chain_pages(pulls)
-        ends = on_chain.groupBy("collection", "pull_id").agg(
-            F.max_by(F.col("next_cursor").isNull(), F.col("chain_page")).alias("_done")
-        )
-        complete = on_chain.join(ends.where("_done"), ["collection", "pull_id"], "left_semi")
-        starts = pages.groupBy("collection", "pull_id").agg(F.min("pulled_at").alias("pull_start"))
-        recs = P.explode_records(complete).join(starts, ["collection", "pull_id"]).where(F.col("id").isNotNull())
-        keys = recs.select("collection", F.explode(F.json_object_keys("record")).alias("k"))
-        version = keys.groupBy("collection").agg(
-            F.when(F.max((F.col("k") == "updatedAt").cast("int")) == 1, "updatedAt")
-            .when(F.max((F.col("k") == "updated_at").cast("int")) == 1, "updated_at")
-            .otherwise("id")
-            .alias("_version")
-        )
-        ranked = recs.join(version, "collection").withColumn(
-            RANK, _record_rank(_version_value(F.col("_version"), F.col("record")))
-        )
-        staged = ranked.select(
-            F.concat_ws("\u0000", "collection", F.col("id").cast("string")).alias("_key"),
-            "collection", "id", "page_id", "value_index", "pull_id", "record", RANK,
-        )
-        _apply_batch(store, target, staged, "_key", F.regexp_replace("collection", "[^A-Za-z0-9_-]", "_"))
-
-    _run(stream, apply, checkpoint)
-    if not store.exists(target):
-        return spark.createDataFrame([], "collection string, id bigint, page_id bigint, value_index int, pull_id bigint")
-    return store.read(target).select("collection", "id", "page_id", "value_index", "pull_id")

@@ -5,7 +5,7 @@ from syncframe.plans.collections import QUARANTINE
 from syncframe.session import run_dir
 from syncframe.sinks.tables import TableStore
 from syncframe.sources import cursor_pages as P
-from syncframe.streaming import upsert
+from syncframe.streaming import pages
 
 SCHEMA = "page_id long, collection string, pull_id long, pulled_at timestamp, request_cursor string, body string"
 
@@ -105,13 +105,14 @@ def test_streamed_pages_keep_targets_current_and_quarantine_bad_landings(spark):
 
     def land(rows):
         _pages(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/landing")
-        out = upsert.stream_collection_pages(spark, f"{root}/landing", store, f"{root}/_checkpoints/pages")
+        out = pages.stream_collection_pages(spark, f"{root}/landing", store, f"{root}/_checkpoints/pages")
         return sorted(tuple(r) for r in out.collect())
 
     assert land(first) == [("skills", 1, 3, 0, 2)]
-    skills = store.read("collection_records", ["skills"]).inputFiles()
+    skills = store.read("skills").inputFiles()
     expected = [("skills", 1, 3, 0, 2), ("teams", 5, 1, 0, 1), ("teams", 6, 5, 1, 3), ("teams", 7, 4, 0, 1), ("teams", 8, 5, 0, 3)]
     assert land(second) == expected
-    assert store.read("collection_records", ["skills"]).inputFiles() == skills
+    assert store.read("skills").inputFiles() == skills
+    assert dict(store.read("teams").dtypes)["id"] == "bigint"
     assert land(first) == expected  # landed again
     assert [(r.page_id, r.reason) for r in store.read(QUARANTINE).collect()] == [(2, "unparseable")]
