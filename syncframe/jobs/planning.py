@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,17 @@ from syncframe.operators import planning as PL
 from syncframe.operators.anomalies import anomalous_entries
 from syncframe.operators.anomalies import forecast_project_hours as forecast_hours
 from syncframe.plans.collections import current_collections
+from syncframe.plans.histories import extend_history
+from syncframe.session import run_dir
+from syncframe.sinks.tables import TableStore
 
 # The work dates the landed history covers, and its months.
 WORK_START = "2025-01-01"
 WORK_END = "2025-06-30"
 WORK_MONTHS = ["2025-01-01", "2025-02-01", "2025-03-01", "2025-04-01", "2025-05-01", "2025-06-01"]
 
+PLANNING_FEEDS = ("people", "projects", "assignments", "time_offs", "roles", "holidays")
+
 
 def planned_vs_actual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.planned_vs_actual(current_feed(spark, tables_dir, "assignments"), current_time_entries(spark, tables_dir))
@@ -53,6 +60,22 @@ def overbooked_person_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.overbooked_days(current_feed(spark, tables_dir, "assignments"))
 
 
+def timesheet_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working days without any time of people who were available, as stretches."""
+    people, time_offs, holidays = (current_feed(spark, tables_dir, t) for t in ("people", "time_offs", "holidays"))
+    return PL.timesheet_gaps(people, time_offs, holidays, current_time_entries(spark, tables_dir), WORK_START, WORK_END)
+
+
+def planning_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that a row of a planning feed has had, with the dates it held; each feed's history is a stored table."""
+    landed, store = landing(spark, tables_dir), TableStore(spark, run_dir(spark, "planning-history"))
+    histories = [
+        extend_history(store, name, landed.read(name)).select(F.lit(name).alias("feed"), "id", "valid_from", "valid_to", "deleted")
+        for name in PLANNING_FEEDS
+    ]
+    return reduce(DataFrame.unionByName, histories)
+
+
 def overlapping_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.overlapping_pairs(current_time_entries(spark, tables_dir))
 

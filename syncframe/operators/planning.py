@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncframe.functions import columns as C
@@ -284,3 +284,23 @@ def capacity_by_team_week(
         "team_id", "week_start", "team_name", "people", "available_minutes", "planned_minutes",
         (F.col("available_minutes") - F.col("planned_minutes")).alias("free_minutes"),
     )
+
+
+def timesheet_gaps(people: DataFrame, time_offs: DataFrame, holidays: DataFrame, current: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Longest stretches of working days in [lo, hi] on which an available person logged no time.
+
+    Weekends, holidays and days off neither count nor break a stretch. Archived
+    people are left out, and nobody is available before being created.
+    """
+    active = people.where(~F.coalesce("isArchived", F.lit(False)))
+    since = F.greatest(F.to_date(F.lit(lo)), F.to_date("createdAt"))
+    days = active.select(F.col("id").alias("person_id"), F.explode(_dates_between(since, F.to_date(F.lit(hi)))).alias("date"))
+    available = days.where(is_weekday(F.col("date"))).join(off_dates(active, time_offs, holidays, lo, hi), ["person_id", "date"], "left_anti")
+    logged = current.where("plan_person_id is not null").select(F.col("plan_person_id").alias("person_id"), "date", F.lit(True).alias("logged"))
+    marked = available.join(logged.distinct(), ["person_id", "date"], "left")
+    # Days with time before a missing one are the same for all of a stretch.
+    before = Window.partitionBy("person_id").orderBy("date")
+    stretches = marked.withColumn("stretch", F.count("logged").over(before)).where("logged is null").groupBy("person_id", "stretch")
+    return stretches.agg(
+        F.min("date").alias("gap_start"), F.max("date").alias("gap_end"), F.count(F.lit(1)).alias("missing_days")
+    ).drop("stretch")
