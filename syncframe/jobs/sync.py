@@ -6,6 +6,7 @@ Each job writes its tables under a fresh run folder inside the shared folder
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,19 @@ def sync_time_entries_with_metrics(spark: SparkSession, tables_dir: str) -> S.Sy
     """The replayed sync, with each pull's profile, match rates and hour reconciliation stored beside the target."""
     t = landing(spark, tables_dir)
     store = _store(spark, "time-entries")
-    result = S.sync_time_entries(store, t.time_entries, t.people, t.projects, RUN_CLOCK)
     reports = {
         "profile": quality.profile_billable,
         "match_rates": quality.match_rates,
         "reconciliation": quality.reconcile_hours,
     }
-    result.metrics = {name: store.write(f"_{name}", report(spark, tables_dir)) for name, report in reports.items()}
+    # The reports read the landings alone, so they are made beside the replay.
+    with ThreadPoolExecutor(len(reports)) as pool:
+        metrics = {
+            name: pool.submit(lambda name, report: TableStore(spark, store.root).write(f"_{name}", report(spark, tables_dir)), name, report)
+            for name, report in reports.items()
+        }
+        result = S.sync_time_entries(store, t.time_entries, t.people, t.projects, RUN_CLOCK)
+        result.metrics = {name: written.result() for name, written in metrics.items()}
     return result
 
 

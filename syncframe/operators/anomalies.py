@@ -3,7 +3,7 @@
 Outliers are judged with robust statistics, the median and the median absolute
 deviation (MAD), of duration, start hour and billed amount per hour. An entry
 is compared with those of its own user and project; where they are too few,
-with the user's, then with the project's. The medians come from mergeable
+with the user's, then the project's, then everyone's. The medians come from mergeable
 quantile sketches, so a group holding a third of all rows is summarised
 map-side like any other.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from syncframe.operators.reports import sum_hours
 
 #: Whom an entry is compared with, in order of preference.
-PEERS = (("user_id", "project_id"), ("user_id",), ("project_id",))
+PEERS = (("user_id", "project_id"), ("user_id",), ("project_id",), ("everyone",))
 #: The measures by the reason they give.
 MEASURES = {"duration": "duration", "start_hour": "time_of_day", "rate": "amount_rate"}
 
@@ -53,14 +53,15 @@ def anomalous_entries(current: DataFrame, threshold: float = 3.5, min_entries: i
     Far means over ``threshold`` standard deviations, estimated from the MAD
     and taken as one hour of the day, or about a tenth of the median, at least.
     Durations and rates are compared on a log scale, so empty ones are not
-    judged. An entry whose user and project both have under ``min_entries``
-    entries has nothing to be compared with.
+    judged. A group of under ``min_entries`` entries tells nothing; the next
+    larger one is taken instead.
     """
     rate = F.col("billable_amount") * 3600.0 / F.col("duration_seconds")
     rows = current.where(F.col("user_id") != "").select(
         "entry_id",
         "user_id",
         "project_id",
+        F.lit(0).alias("everyone"),
         F.col("duration_seconds").cast("double").alias("duration"),
         F.hour("start_time").cast("double").alias("start_hour"),
         F.when((F.col("duration_seconds") > 0) & (F.col("billable_amount") > 0), rate).alias("rate"),

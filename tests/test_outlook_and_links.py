@@ -109,12 +109,12 @@ def test_planted_outliers_are_flagged_and_ordinary_entries_are_not(spark):
     # Made-up entries: (id, user, project, start hour, hours, hourly rate).
     usual = [(f"a{i}", "ann", "p", 8 + i % 3, 7 + i % 2, 100.0) for i in range(20)]
     planted = [("long", "ann", "p", 9, 60, 100.0), ("night", "ann", "p", 22, 7, 100.0), ("dear", "ann", "p", 9, 8, 900.0)]
-    # Ann is new on q and is judged by her own habits; Bob is new everywhere but on a known project.
-    planted += [("new-long", "ann", "q", 9, 70, 100.0), ("bob-long", "bob", "p", 9, 50, 100.0)]
-    ordinary = [("new", "ann", "q", 9, 7, 100.0), ("bob", "bob", "p", 9, 7, 100.0), ("alone", "cy", "r", 3, 90, 5.0), ("unbilled", "ann", "p", 9, 8, None)]
+    # Ann is new on q and is judged by her own habits; Bob is new everywhere but on a known project; Cy has no peers but all others.
+    planted += [("new-long", "ann", "q", 9, 70, 100.0), ("bob-long", "bob", "p", 9, 50, 100.0), ("cy-long", "cy", "r", 9, 90, 100.0)]
+    ordinary = [("new", "ann", "q", 9, 7, 100.0), ("bob", "bob", "p", 9, 7, 100.0), ("cy", "cy", "s", 9, 7, 100.0), ("unbilled", "ann", "p", 9, 8, None)]
     rows = [(i, u, p, f"2025-03-03 {h:02d}:00:00", n * 3600, None if r is None else r * n) for i, u, p, h, n, r in usual + planted + ordinary]
     entries = spark.createDataFrame(
         rows, "entry_id string, user_id string, project_id string, start string, duration_seconds long, billable_amount double"
     ).selectExpr("*", "timestamp(start) as start_time")
     found = sorted((r.entry_id, r.reason) for r in anomalous_entries(entries).collect())
-    assert found == [("bob-long", "duration"), ("dear", "amount_rate"), ("long", "duration"), ("new-long", "duration"), ("night", "time_of_day")]
+    assert found == [("bob-long", "duration"), ("cy-long", "duration"), ("dear", "amount_rate"), ("long", "duration"), ("new-long", "duration"), ("night", "time_of_day")]
