@@ -1,5 +1,6 @@
 """Text operators against brute force on small made-up documents."""
 
+import hashlib
 import random
 import re
 
@@ -10,7 +11,7 @@ from syncframe.llm import decontamination
 from syncframe.llm.decontamination import benchmark_hits
 from syncframe.llm.language import identify, train
 from syncframe.llm.near_duplicates import deduplicated, near_duplicate_groups
-from syncframe.llm.personal_data import personal_data
+from syncframe.llm.personal_data import document_personal_data, personal_data
 from syncframe.llm.repeated_lines import repeated_lines, without_repeated_lines
 
 DRAW = random.Random(5)
@@ -172,3 +173,38 @@ def test_personal_data_by_format_and_by_introduction(spark):
     assert [f[1:] for f in found if f[0] == 6] == [("email", 0, 50_001)]
     assert [texts[7][a:b] for d, k, a, b in found if k == "other"] == ["user#4711"]
     assert personal_data(table(spark, texts).limit(0)).count() == 0
+
+
+def test_discovered_identifiers_lead_to_further_patterns_and_identifiers(spark):
+    # Made-up names and numbers. Only codes seen behind "write to" lead to "badge no", and only badges to "locker".
+    texts = [f"please write to m{i}@x.org" for i in range(12)]
+    texts += [f"write to K-{i}7 , then badge no K-{i}7" for i in range(3)] + ["the badge no K-99 (new)"]
+    texts += ["room 12 has 12 chairs", "write to 12", "in 12 days", "token = \"ab12cd\"."] + [f"room {i}" for i in range(13, 40)]
+    found = [(r.doc_id, texts[r.doc_id][r.start : r.end]) for r in personal_data(table(spark, texts)).where("kind = 'other'").collect()]
+    codes = sorted((12 + i, f"K-{i}7") for i in (0, 0, 1, 1, 2, 2))
+    assert sorted(found) == [*codes, (15, "K-99"), (17, "12"), (19, "ab12cd")]
+
+
+def test_formats_equal_a_plain_search_also_for_repeated_and_null_ids(spark, tmp_path):
+    draw = random.Random(2)
+    bits = ["a@b.c", "joe.x@m-n.org", "1.2.3.4", "999.1.1.1", "4111 1111 1111 1111", "+49 (30) 123456", "7", " ", "-", ".", "é😀", "x", "@", "+"]
+    texts = ["".join(draw.choices(bits, k=12)) for _ in range(150)]
+    rows = [(draw.choice([None, 1, 2, 3]), t) for t in texts]
+    rows += rows[:20] + [(4, None), (5, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+
+    def luhn(digits):
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    number = lambda m: re.sub("[^0-9]", "", m)
+    formats = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+               ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+               ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(number(m)) <= 19 and luhn(number(m))),
+               ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(number(m)) <= 15)]
+    expected = []
+    for doc, text in rows:
+        spans = [[f"{k}:{m.start()}:{m.end()}" for m in re.finditer(p, text or "") if ok(m[0])] for k, p, ok in formats]
+        digest = hashlib.sha256(",".join(sum(spans, [])).encode()).hexdigest()
+        expected.append((doc or 0, *map(len, spans), digest))
+    found = document_personal_data(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.n_email, r.n_ip, r.n_card, r.n_phone, r.base_sha256) for r in found) == sorted(expected)
