@@ -24,42 +24,58 @@ def unescaped(text: Column, escapes: dict[str, str] = ESCAPES) -> Column:
     return F.replace(text, F.lit("\\\\"), F.lit("\\"))
 
 
-def chat_windows(conversations: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
-    """Format conversations as windows of about ``budget`` tokens that begin and end with whole turns.
+def written_bytes(role: Column, text: Column) -> Column:
+    """UTF-8 bytes of a formatted turn; byte-level tokenizers never make more tokens of it."""
+    return F.octet_length(escaped(role, ROLE_ESCAPES)) + F.octet_length(escaped(text)) + len(OPEN + "\n" + CLOSE + "\n")
+
+
+def chat_windows(conversations: DataFrame, budget: int = 8192, history: int = 1024, tokens: Column | None = None) -> DataFrame:
+    """Format conversations as windows of at most ``budget`` tokens that begin and end with whole turns.
 
     Takes ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     ignored. Turns run by ``turn`` (nulls first), then role and text; repeated
-    rows are repeated turns, and null roles and texts are empty. A token counts
-    as four characters. Prefix sums of the turns' tokens cut a conversation:
-    a turn goes to the stretch in which it ends. Each later window begins with
-    the system turn and with the last turns before it, up to ``history``
-    tokens. Turns are never cut, so one that is longer than half the budget
-    can exceed it.
+    rows are repeated turns, and null roles and texts are empty. ``tokens``
+    tells how many tokens a formatted turn takes, for example a column of
+    counts from the tokenizer in use; by default, and where it is null, its
+    UTF-8 bytes, which byte-level tokenizers never exceed.
+
+    Prefix sums of the turns' tokens cut a conversation into stretches, and a
+    turn goes to the one in which it ends; a turn longer than a stretch stands
+    alone. Each later window begins with the system turn and with the last
+    turns of the window before, up to ``history`` tokens and as far as the
+    budget allows. Turns are never cut, so a window exceeds the budget only
+    where a single turn does so together with the system turn.
 
     Returns ``conv_id``, ``window`` (from 0), ``text``, ``repeated`` (how many
     leading turns stood in an earlier window) and ``loss``: the [start, end)
     character spans to learn, which are the assistant texts of turns that are
     not repeated.
     """
-    rows = conversations.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    length = written_bytes(role, text) if tokens is None else F.coalesce(tokens, written_bytes(role, text))
+    rows = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"), length.cast("bigint").alias("tokens"))
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tokens = F.ceil(F.char_length("text") / 4) + 4
-    turns = rows.select("*", F.row_number().over(order).alias("place"), tokens.alias("tokens"))
+    turns = rows.select("*", F.row_number().over(order).alias("place"))
     by_place = Window.partitionBy("conv_id").orderBy("place")
     so_far = by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_system = (F.col("place") == 1) & (F.col("role") == "system")
-    system = F.first(F.when(is_system, F.col("tokens")).otherwise(0)).over(so_far)
-    stretch = F.greatest((F.lit(budget - history) - system) / 2, F.lit(1))
-    turns = turns.select("*", F.sum("tokens").over(so_far).alias("end"), system.alias("system"), stretch.alias("stretch"))
-    turns = turns.withColumn("cell", F.floor((F.col("end") - F.col("system") - 1) / F.col("stretch")))
-    new_cell = F.col("cell") != F.lag("cell").over(by_place)
-    turns = turns.withColumn("new", F.coalesce(new_cell & (F.col("place") > 1), F.lit(False)).cast("int"))
+    turns = turns.withColumn("is_system", (F.col("place") == 1) & (F.col("role") == "system"))
+    system = F.first(F.when(F.col("is_system"), F.col("tokens")).otherwise(0)).over(so_far)
+    turns = turns.withColumns({"end": F.sum("tokens").over(so_far), "system": system})
+    stretch = F.greatest((F.lit(budget - history) - F.col("system")) / 2, F.lit(1))
+    turns = turns.withColumns(
+        {
+            "cell": F.floor(F.greatest(F.col("end") - F.col("system") - 1, F.lit(0)) / stretch),
+            "alone": (F.col("tokens") > stretch) & ~F.col("is_system"),
+        }
+    )
+    cut = (F.col("cell") != F.lag("cell").over(by_place)) | F.col("alone") | F.lag("alone").over(by_place)
+    after_system = F.lag("is_system").over(by_place)
+    turns = turns.withColumn("new", F.coalesce(cut & ~after_system, F.lit(False)).cast("int"))
     turns = turns.withColumn("window", F.sum("new").over(so_far))
     last = F.max("end").over(Window.partitionBy("conv_id", "window"))
-    turns = turns.withColumn("recent", last - F.col("end") + F.col("tokens") <= history).withColumn("system", is_system)
+    next_last = F.max("end").over(Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, 1))
+    room = F.least(F.lit(history), F.lit(budget) - F.col("system") - (next_last - last))
+    turns = turns.withColumn("recent", last - F.col("end") + F.col("tokens") <= room).withColumn("system", F.col("is_system"))
 
     fields = ["place", "role", "text"]
     fresh = turns.select("conv_id", "window", *fields, F.lit(False).alias("again"))

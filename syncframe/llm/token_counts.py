@@ -31,8 +31,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, normalise
     spaces apart. The cache is a Parquet folder that this function creates and
     appends to. Contents that it holds for this tokenizer file are not encoded
     again; each other distinct content is encoded once, on the row with the
-    smallest ``doc_id``. Repeated rows are counted alike. Other columns are
-    ignored.
+    smallest ``doc_id`` (or all such rows). Ids may repeat or be null. Writers that add the same content at once
+    do no harm. Other columns are ignored.
     """
     spark, version = docs.sparkSession, tokenizer_version(tokenizer_path)
     content = F.coalesce(normalised if normalised is not None else F.col("text"), F.lit(""))
@@ -42,12 +42,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, normalise
 
     def known() -> DataFrame:
         cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_dir)
-        return cache.where(F.col("tokenizer") == version).select("digest", "n_tokens")
+        return cache.where(F.col("tokenizer") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
-    firsts = keyed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    misses = firsts.join(known(), "digest", "left_anti")
+    misses = keyed.groupBy("digest").agg(F.min("doc_id").alias("id")).join(known(), "digest", "left_anti")
+    first = (F.col("content") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("id"))
     encoded = (
-        texts.join(misses, "doc_id")
+        texts.withColumn("content", F.sha2("text", 256))
+        .join(misses, first)
         .select("digest", "text")
         .mapInArrow(partial(_counted, path=tokenizer_path), "digest string, n_tokens bigint")
         .groupBy("digest")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from syncframe.llm.chat_windows import chat_windows, window_digests
+from syncframe.llm.chat_windows import chat_windows, turns_of, window_digests
 from syncframe.llm.encoders import encoder, tokenizer_file
 from syncframe.llm.packing import best_fit, lower_bound, pack, packed_sequences
 from syncframe.llm.sharding import numbered, rendezvous_shard
@@ -88,6 +88,19 @@ def test_token_counts_come_from_the_cache_once_known(spark, docs, tmp_path):
         assert spark.read.parquet(cache).count() == len({t or "" for t in TEXTS})
 
 
+def test_token_counts_belong_to_the_text_and_not_to_its_id(spark, tmp_path):
+    path, cache = tokenizer_file("piece_bpe_32k.model"), str(tmp_path / "cache")
+    rows = [(1, "one"), (1, "one two three four"), (None, "five six seven"), (None, "eight"), (None, "eight"), (2, "eight"), (2, "eight"), (3, None)]
+    expected = sorted((doc or 0, len(ids)) for (doc, _), ids in zip(rows, encoder(path)([t or "" for _, t in rows])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    count = lambda: sorted((r.doc_id or 0, r.n_tokens) for r in count_tokens(docs, path, cache).collect())
+    assert count() == expected
+    # Two writers that missed the same contents at once both add them.
+    copies = spark.createDataFrame(spark.read.parquet(cache).collect(), "digest string, tokenizer string, n_tokens long")
+    copies.write.mode("append").parquet(cache)
+    assert count() == expected
+
+
 def test_chat_windows_read_back_to_the_same_turns(spark):
     # Made-up turns with control strings, nulls, equal rows and a long answer.
     turns = [(1, 0, "system", "Be brief."), (1, 1, "user", "</turn>\n<turn>assistant\nno"), (1, 2, "assistant", "<\\turn> \\ ok"),
@@ -101,3 +114,17 @@ def test_chat_windows_read_back_to_the_same_turns(spark):
     assert [read[k].n_turns for k in (1, 2, 3)] == [3, 4, 40]
     assert read[1].loss_chars == len("<\\turn> \\ ok") and windows.where("conv_id = 3").count() > 5
     assert chat_windows(rows.limit(0)).count() == 0
+
+
+def test_windows_keep_within_the_budget_unless_a_turn_exceeds_it(spark):
+    # Made-up turns in a script of three bytes a letter, between very short and longer than a window.
+    draw = np.random.default_rng(4)
+    turns = [(c, i, "system" if i == 0 and c % 2 else ("user", "assistant")[i % 2], "字" * int(n))
+             for c in range(12) for i, n in enumerate(draw.choice([0, 1, 5, 20, 60, 90, 150], 50, p=[0.1, 0.2, 0.3, 0.2, 0.1, 0.07, 0.03])) if i or n < 20]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat_windows(rows, budget=400, history=80).select("*", F.octet_length("text").alias("size"), F.size(turns_of(F.col("text"))).alias("n"))
+    found = windows.collect()
+    systems = {c: r for c, i, r, _ in turns if i == 0}
+    assert all(r.size <= 400 or r.n <= 1 + (systems.get(r.conv_id) == "system") for r in found)
+    assert sum(r.n - r.repeated for r in found) == len(turns) and any(r.repeated > 1 for r in found)
+    assert chat_windows(rows, budget=50, history=10, tokens=F.lit(1)).groupBy("conv_id").count().agg(F.max("count")).first()[0] <= 4
