@@ -19,30 +19,44 @@ from syncframe.llm.fm_index import FMIndex
 WORD_BYTES = byte_class(lambda b: 48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128)
 WINDOW_WORDS = 13
 #: Benchmark text searched for in one pass over the documents. More text means more passes.
-PASS_BYTES = 32_000_000
+#: The driver needs some thirty times as much memory.
+PASS_BYTES = 8_000_000
 
 HITS_SCHEMA = (
-    "doc_id bigint, n_words bigint, words array<struct<start:bigint,end:bigint>>, "
+    "doc_id bigint, digest bigint, n_words bigint, words array<struct<start:bigint,end:bigint>>, "
     "spans array<struct<start:bigint,end:bigint>>, items array<string>"
 )
 
 
 class Phrases(NamedTuple):
-    """Benchmark windows as word numbers, grouped by length, with the items that hold each."""
+    """Benchmark windows as rows of word numbers, by length.
+
+    ``owners[bounds[i] : bounds[i + 1]]`` are the places in ``items`` of those that hold window ``i``.
+    """
 
     vocabulary: np.ndarray
-    by_length: dict[int, tuple[np.ndarray, list[set]]]
+    items: list[str]
+    by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def phrases(items: list[tuple[str | None, str | None]]) -> Phrases:
     hashes, _, first = words(*utf8(pa.array([text for _, text in items], pa.string())), WORD_BYTES)
     vocabulary, numbers = np.unique(hashes, return_inverse=True)
-    found: dict[int, dict[tuple, set]] = {}
-    for (item, _), a, b in zip(items, first[:-1], first[1:]):
-        width = min(b - a, WINDOW_WORDS)
-        for i in range(a, b - width + 1 if width else a):
-            found.setdefault(int(width), {}).setdefault(tuple(numbers[i : i + width] + 2), set()).add(item)
-    return Phrases(vocabulary, {n: (np.array(list(p)), list(p.values())) for n, p in found.items()})
+    numbers = (numbers + 2).astype(np.int32)
+    names = sorted({item for item, _ in items if item is not None})
+    place = {name: i for i, name in enumerate(names)}
+    owner = np.array([place.get(item, -1) for item, _ in items], np.int64)
+    sizes, by_length = np.diff(first), {}
+    widths = np.minimum(sizes, WINDOW_WORDS)
+    for width in np.unique(widths[widths > 0]).tolist():
+        own = np.flatnonzero(widths == width)
+        counts = sizes[own] - width + 1
+        starts = np.repeat(first[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        patterns, which = np.unique(np.lib.stride_tricks.sliding_window_view(numbers, width)[starts], axis=0, return_inverse=True)
+        held = np.stack([which.reshape(-1), np.repeat(owner[own], counts)], axis=1)
+        held = np.unique(held[held[:, 1] >= 0], axis=0)
+        by_length[width] = patterns, np.searchsorted(held[:, 0], np.arange(len(patterns) + 1)), held[:, 1]
+    return Phrases(vocabulary, names, by_length)
 
 
 def _joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +90,7 @@ def _search(batches: Iterator[pa.RecordBatch], wanted: Phrases) -> Iterator[pa.R
             inside = origin < np.repeat(end, lengths)
             sequence = np.where(inside, at[np.minimum(origin, len(at) - 1)] + 2, 1)
             index = FMIndex(sequence)
-            for width, (patterns, owners) in wanted.by_length.items():
+            for width, (patterns, bounds, owners) in wanted.by_length.items():
                 low, high = index.search(patterns)
                 hit = np.flatnonzero(high > low)
                 counts = high[hit] - low[hit]
@@ -84,7 +98,7 @@ def _search(batches: Iterator[pa.RecordBatch], wanted: Phrases) -> Iterator[pa.R
                 places = origin[index.locate(rows)]
                 docs = np.searchsorted(first, places, side="right") - 1
                 for doc, phrase in set(zip(docs.tolist(), np.repeat(hit, counts).tolist())):
-                    items[doc] |= owners[phrase]
+                    items[doc].update(owners[bounds[phrase] : bounds[phrase + 1]].tolist())
                 for doc in np.unique(docs):
                     spans[doc].append(np.stack([places[docs == doc], places[docs == doc] + width]))
             for doc in range(n):
@@ -103,12 +117,13 @@ def _search(batches: Iterator[pa.RecordBatch], wanted: Phrases) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays(
             [
                 part.column("doc_id"),
+                part.column("digest"),
                 pa.array(np.diff(first), pa.int64()),
                 pa.array(spans, kind),
                 pa.array(chars, kind),
-                pa.array([sorted(i for i in s if i is not None) for s in items], pa.list_(pa.string())),
+                pa.array([[wanted.items[i] for i in sorted(s)] for s in items], pa.list_(pa.string())),
             ],
-            names=["doc_id", "n_words", "words", "spans", "items"],
+            names=["doc_id", "digest", "n_words", "words", "spans", "items"],
         )
 
 
@@ -121,7 +136,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     occurrence), ``items`` (the sorted ids, as strings, of items with
     occurring windows) and ``spans`` (merged [start, end) character positions
     to remove). Null texts have no words; items without an id are searched for
-    but not listed. Other columns are ignored.
+    but not listed. Ids may repeat or be null. Other columns are ignored.
 
     Each task builds FM-indexes of its documents' benchmark-like passages. The
     benchmark travels to the tasks in blocks of bounded size, one pass each.
@@ -129,17 +144,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // PASS_BYTES + 1
-    texts, found = docs.select("doc_id", "text"), None
+    texts, found = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("digest")), None
     for k in range(passes):
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k) if passes > 1 else items
         wanted = phrases([tuple(row) for row in block.collect()])
-        hits = texts.mapInArrow(partial(_search, wanted=wanted), HITS_SCHEMA)
+        hits = texts.mapInArrow(partial(_search, wanted=wanted), HITS_SCHEMA).withColumn("pass", F.lit(k))
         found = hits if found is None else found.unionByName(hits)
     if passes > 1:
+        # Rows with equal ids and texts have equal hits: one stands for all of them, and is repeated at the end.
+        alike = ["doc_id", "digest", "n_words"]
+        hits = ["words", "spans", "items"]
+        once = found.groupBy(*alike, "pass").agg(*[F.first(c).alias(c) for c in hits], F.count(F.lit(1)).alias("copies"))
         found = (
-            found.groupBy("doc_id")
-            .agg(F.max("n_words").alias("n_words"), *[F.flatten(F.collect_list(c)).alias(c) for c in ("words", "spans", "items")])
+            once.groupBy(*alike)
+            .agg(F.max("copies").alias("copies"), *[F.flatten(F.collect_list(c)).alias(c) for c in hits])
             .withColumns({c: _merged(c) for c in ("words", "spans")} | {"items": F.array_sort(F.array_distinct("items"))})
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
         )
     hit = F.aggregate("words", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_words", hit.alias("n_hit"), "items", "spans")

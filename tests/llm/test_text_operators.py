@@ -126,6 +126,9 @@ def test_benchmark_hits_match_a_walk_over_all_windows(spark, monkeypatch, pass_b
     cut = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in rows}
     assert cut[3] == [texts[3]] and cut[6] == [texts[6]] and cut[4] == ["zwei--WöRTER"]
     assert {r.n_hit for r in benchmark_hits(table(spark, texts), benchmark.limit(0)).collect()} == {0}
+    same_id = table(spark, texts + texts[3:5]).withColumn("doc_id", F.when(F.col("text") != texts[3], 1))
+    found = sorted((r.n_words, r.n_hit, r["items"]) for r in benchmark_hits(same_id, benchmark).collect())
+    assert found == sorted([*expected.values(), expected[3], expected[4]])
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):
