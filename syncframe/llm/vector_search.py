@@ -16,7 +16,9 @@ from syncframe.llm.storage import stored
 #: Vectors of one block, which share upper bounds.
 BLOCK = 128
 #: Vectors that are packed into one row, and queries that meet them there together.
-PACK, QUERIES = 8192, 512
+PACK, QUERIES = 8192, 2048
+#: Packs that one group of queries visits in one task.
+BAND = 16
 
 PACK_SCHEMA = "dims int, ids binary, vectors binary"
 FOUND_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
@@ -58,6 +60,8 @@ def _by_direction(vectors: np.ndarray) -> np.ndarray:
 def best_of(query: np.ndarray, own: int, ids: np.ndarray, blocks: list[np.ndarray], bounds: np.ndarray, k: int):
     """Ids and scores of the query's k best vectors, ties to the smaller id, without ``own``.
 
+    An id that repeats counts once, with its best score.
+
     ``bounds`` holds for each block no less than its best score. Blocks are
     scored from the highest bound on, until a bound falls below the k-th score.
     """
@@ -68,21 +72,28 @@ def best_of(query: np.ndarray, own: int, ids: np.ndarray, blocks: list[np.ndarra
         new = ids[b * BLOCK : (b + 1) * BLOCK]
         keep = new != own
         best_ids, best = np.append(best_ids, new[keep]), np.append(best, (blocks[b] @ query)[keep])
-        order = np.lexsort((best_ids, -best))[:k]
+        order = np.lexsort((best_ids, -best))
+        order = order[np.sort(np.unique(best_ids[order], return_index=True)[1])[:k]]
         best_ids, best = best_ids[order], best[order]
     return best_ids, best
 
 
+def _of_size(queries: pa.StructArray, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of the queries with ``dims`` components."""
+    lists = queries.field("vector")
+    own = queries.filter(pa.array(lists.value_lengths().to_numpy() == dims))
+    return own.field("vec_id").to_numpy(), own.field("vector").flatten().to_numpy().reshape(-1, dims)
+
+
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             dims, ids, vectors, queries = (batch.column(c)[row] for c in ("dims", "ids", "vectors", "queries"))
             ids = np.frombuffer(ids.as_buffer(), np.int64)
             vectors = np.frombuffer(vectors.as_buffer(), np.int64).reshape(len(ids), -1)
-            asked = [q for q in queries.as_py() if len(q["vector"]) == dims.as_py()]
-            if not asked:
+            asked, wanted = _of_size(queries.values, dims.as_py())
+            if not len(asked):
                 continue
-            wanted = np.array([q["vector"] for q in asked], np.int64)
             # Doubles add integers exactly up to 2 ** 53 and multiply matrices faster.
             large = float(np.abs(vectors).max()) * float(np.abs(wanted).max()) * vectors.shape[1] >= 2.0**52
             kind = np.int64 if large else np.float64
@@ -91,10 +102,10 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             highest, lowest = np.maximum.reduceat(vectors, heads), np.minimum.reduceat(vectors, heads)
             bounds = np.maximum(wanted, 0) @ highest.T + np.minimum(wanted, 0) @ lowest.T
             blocks = [vectors[h : h + BLOCK] for h in heads]
-            found = [best_of(q, a["vec_id"], ids, blocks, b, k) for q, a, b in zip(wanted, asked, bounds)]
+            found = [best_of(q, own, ids, blocks, b, k) for q, own, b in zip(wanted, asked, bounds)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.repeat([a["vec_id"] for a in asked], [len(f[0]) for f in found]), pa.int64()),
+                    pa.array(np.repeat(asked, [len(f[0]) for f in found]), pa.int64()),
                     pa.array(np.concatenate([f[0] for f in found]), pa.int64()),
                     pa.array(np.concatenate([f[1] for f in found]).astype(np.int64)),
                 ],
@@ -108,25 +119,29 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     Both tables hold ``vec_id`` and ``vector`` (array of bigint); null vectors
     take no part, and vectors of different dimension do not meet. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties to the
-    smaller ``vec_id``; fewer than k rows if there are fewer vectors.
+    smaller ``vec_id``; fewer than k rows if there are fewer vectors. Rows with
+    equal ids count as one, whose score is the best among them.
 
-    Vectors are packed into blocks with the range of every component. Each
-    pack meets the queries in groups of bounded size. A query scores a pack's
-    blocks by falling upper bound, and stops when no block can reach its k-th.
+    Vectors are packed into blocks with the range of every component. Bands of
+    packs meet groups of queries on a grid, so that the work of a task is
+    bounded however many there are of either. A query scores a pack's blocks
+    by falling upper bound, and stops when no block can reach its k-th.
     """
     packs = vectors.where("vector is not null").select("vec_id", "vector").mapInArrow(_packed, PACK_SCHEMA)
-    wanted = queries.where("vector is not null").select("vec_id", "vector")
-    groups = wanted.count() // QUERIES + 1
-    asked = wanted.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("part")).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("queries")
-    )
     packs = stored(packs, "vector-packs")
-    meeting = packs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).withColumn(
-        "part", F.col("part").cast("bigint")
+    wanted = queries.where("vector is not null").select("vec_id", "vector")
+    groups, bands = wanted.count() // QUERIES + 1, packs.count() // BAND + 1
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+    asked = (
+        wanted.groupBy(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).alias("group"))
+        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+        .withColumn("band", every(bands))
     )
-    found = meeting.join(asked, "part").select(*packs.columns, "queries").mapInArrow(partial(_search, k=k), FOUND_SCHEMA)
+    meeting = packs.withColumn("band", F.pmod(F.xxhash64("ids"), F.lit(bands))).withColumn("group", every(groups))
+    found = meeting.join(asked, ["band", "group"]).select(*packs.columns, "queries").mapInArrow(partial(_search, k=k), FOUND_SCHEMA)
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str, every: int = 100, k: int = 10) -> DataFrame:

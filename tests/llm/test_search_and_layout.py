@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from syncframe.llm import vector_search
 from syncframe.llm.chat_windows import chat_windows, turns_of, window_digests
 from syncframe.llm.encoders import encoder, tokenizer_file
 from syncframe.llm.packing import best_fit, lower_bound, pack, packed_sequences
@@ -33,6 +34,25 @@ def test_nearest_vectors_match_all_products(spark):
     assert nearest_vectors(vectors.limit(0), vectors, 6).count() == 0
 
 
+def test_repeated_vectors_count_once_over_any_grid(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES", 7)
+    monkeypatch.setattr(vector_search, "BAND", 1)
+    values = np.random.default_rng(2).integers(-9, 9, (300, 4)).tolist()
+    rows = [(i % 250, v) for i, v in enumerate(values)] * 2 + [(900, [1, 2]), (901, [3, 4]), (902, None)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(6)
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in nearest_vectors(table, table.where("vec_id % 10 = 0"), 8).collect()}
+    expected = {}
+    for q in [*range(0, 250, 10), 900]:
+        scores = {}
+        for own in (v for i, v in rows if i == q):
+            for i, v in rows:
+                if v and i != q and len(v) == len(own):
+                    scores[i] = max(scores.get(i, -(10**9)), int(np.dot(own, v)))
+        best = sorted((-s, i) for i, s in scores.items())[:8]
+        expected |= {(q, n): (i, -s) for n, (s, i) in enumerate(best, 1)}
+    assert found == expected
+
+
 def test_a_new_shard_takes_keys_only_into_itself_and_weights_hold(spark):
     keys = spark.range(20_000)
     rows = keys.select("id", *[rendezvous_shard(F.col("id"), w).alias(n) for n, w in (("a", [1.0] * 4), ("b", [1.0] * 5), ("c", [3.0, 1.0, 0.0]))])
