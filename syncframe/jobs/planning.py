@@ -1,4 +1,8 @@
-"""Jobs comparing planned work, availability and identities with tracked time."""
+"""Jobs comparing planned work, availability and identities with tracked time.
+
+Given a store that syncs keep current, they read its targets instead of working
+out the current rows from every landing.
+"""
 
 from __future__ import annotations
 
@@ -25,45 +29,45 @@ WORK_MONTHS = ["2025-01-01", "2025-02-01", "2025-03-01", "2025-04-01", "2025-05-
 PLANNING_FEEDS = ("people", "projects", "assignments", "time_offs", "roles", "holidays")
 
 
-def planned_vs_actual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PL.planned_vs_actual(current_feed(spark, tables_dir, "assignments"), current_time_entries(spark, tables_dir))
+def planned_vs_actual_hours(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return PL.planned_vs_actual(current_feed(spark, tables_dir, "assignments", store), current_time_entries(spark, tables_dir, store))
 
 
-def utilization_by_person_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def utilization_by_person_month(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     return PL.utilization(
-        current_feed(spark, tables_dir, "people"),
-        current_feed(spark, tables_dir, "time_offs"),
-        current_feed(spark, tables_dir, "holidays"),
-        current_time_entries(spark, tables_dir),
+        current_feed(spark, tables_dir, "people", store),
+        current_feed(spark, tables_dir, "time_offs", store),
+        current_feed(spark, tables_dir, "holidays", store),
+        current_time_entries(spark, tables_dir, store),
         WORK_START,
         WORK_END,
         WORK_MONTHS,
     )
 
 
-def hours_on_time_off(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hours_on_time_off(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     return PL.hours_on_time_off(
-        current_time_entries(spark, tables_dir),
-        current_feed(spark, tables_dir, "people"),
-        current_feed(spark, tables_dir, "time_offs"),
-        current_feed(spark, tables_dir, "holidays"),
+        current_time_entries(spark, tables_dir, store),
+        current_feed(spark, tables_dir, "people", store),
+        current_feed(spark, tables_dir, "time_offs", store),
+        current_feed(spark, tables_dir, "holidays", store),
     )
 
 
-def entries_without_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def entries_without_assignment(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     return PL.entries_without_assignment(
-        current_time_entries(spark, tables_dir), current_feed(spark, tables_dir, "assignments")
+        current_time_entries(spark, tables_dir, store), current_feed(spark, tables_dir, "assignments", store)
     )
 
 
-def overbooked_person_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PL.overbooked_days(current_feed(spark, tables_dir, "assignments"))
+def overbooked_person_days(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return PL.overbooked_days(current_feed(spark, tables_dir, "assignments", store))
 
 
-def timesheet_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def timesheet_gaps(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Working days without any time of people who were available, as stretches."""
-    people, time_offs, holidays = (current_feed(spark, tables_dir, t) for t in ("people", "time_offs", "holidays"))
-    return PL.timesheet_gaps(people, time_offs, holidays, current_time_entries(spark, tables_dir), WORK_START, WORK_END)
+    people, time_offs, holidays = (current_feed(spark, tables_dir, t, store) for t in ("people", "time_offs", "holidays"))
+    return PL.timesheet_gaps(people, time_offs, holidays, current_time_entries(spark, tables_dir, store), WORK_START, WORK_END)
 
 
 def planning_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,8 +80,8 @@ def planning_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, histories)
 
 
-def overlapping_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PL.overlapping_pairs(current_time_entries(spark, tables_dir))
+def overlapping_entries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return PL.overlapping_pairs(current_time_entries(spark, tables_dir, store))
 
 
 def resolve_person_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,23 +103,29 @@ def resolve_person_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def detect_anomalous_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detect_anomalous_entries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Entries whose duration, start hour or billed rate is far from that user's usual on that project."""
-    return anomalous_entries(current_time_entries(spark, tables_dir))
+    return anomalous_entries(current_time_entries(spark, tables_dir, store))
 
 
-def forecast_project_hours(spark: SparkSession, tables_dir: str, last_week: str = "2025-06-23") -> DataFrame:
+def forecast_project_hours(
+    spark: SparkSession, tables_dir: str, last_week: str = "2025-06-23", store: TableStore | None = None
+) -> DataFrame:
     """Weekly hours per planning project for the four weeks after the history ends."""
-    return forecast_hours(current_time_entries(spark, tables_dir), current_feed(spark, tables_dir, "assignments"), last_week)
+    assignments = current_feed(spark, tables_dir, "assignments", store)
+    return forecast_hours(current_time_entries(spark, tables_dir, store), assignments, last_week)
 
 
 def capacity_by_team_week(
-    spark: SparkSession, tables_dir: str, first_monday: str = "2025-06-30", weeks: int = 13
+    spark: SparkSession, tables_dir: str, first_monday: str = "2025-06-30", weeks: int = 13, store: TableStore | None = None
 ) -> DataFrame:
     """Staffing outlook: each team's available, planned and free time for the quarter after the latest pull."""
     people, time_offs, holidays, assignments = (
-        current_feed(spark, tables_dir, t) for t in ("people", "time_offs", "holidays", "assignments")
+        current_feed(spark, tables_dir, t, store) for t in ("people", "time_offs", "holidays", "assignments")
     )
-    teams = current_collections(landing(spark, tables_dir).collection_pages).where("collection = 'teams'")
-    teams = teams.select("id", F.get_json_object("record", "$.name").alias("name"))
+    if store is not None:
+        teams = store.read("teams").select("id", "name")
+    else:
+        teams = current_collections(landing(spark, tables_dir).collection_pages).where("collection = 'teams'")
+        teams = teams.select("id", F.get_json_object("record", "$.name").alias("name"))
     return PL.capacity_by_team_week(people, time_offs, holidays, assignments, teams, first_monday, weeks)

@@ -1,7 +1,8 @@
 """Report jobs over the current time-entry target, one function per report.
 
 Each job takes the session and the folder of landed tables and returns a
-lazy DataFrame.
+lazy DataFrame. Given a store that syncs keep current, it reads the stored
+targets instead of working out the current rows from every landing.
 """
 
 from __future__ import annotations
@@ -14,54 +15,55 @@ from syncframe.operators import reports as R
 from syncframe.operators.lookup import build_person_lookup
 from syncframe.plans.sync import pull_dates
 from syncframe.plans.time_entries import first_per_pull, flat_with_arrival
+from syncframe.sinks.tables import TableStore
 
 
-def hours_by_person_project(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.hours_by_person_project(current_time_entries(spark, tables_dir))
+def hours_by_person_project(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return R.hours_by_person_project(current_time_entries(spark, tables_dir, store))
 
 
-def daily_hours_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.daily_hours_by_user(current_time_entries(spark, tables_dir))
+def daily_hours_by_user(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return R.daily_hours_by_user(current_time_entries(spark, tables_dir, store))
 
 
-def weekly_hours_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.weekly_hours_by_person(current_time_entries(spark, tables_dir))
+def weekly_hours_by_person(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return R.weekly_hours_by_person(current_time_entries(spark, tables_dir, store))
 
 
-def revenue_cost_by_project_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.revenue_cost_by_project_month(current_time_entries(spark, tables_dir))
+def revenue_cost_by_project_month(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return R.revenue_cost_by_project_month(current_time_entries(spark, tables_dir, store))
 
 
-def budget_burn_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.budget_burn_by_project(current_feed(spark, tables_dir, "projects"), current_time_entries(spark, tables_dir))
+def budget_burn_by_project(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return R.budget_burn_by_project(current_feed(spark, tables_dir, "projects", store), current_time_entries(spark, tables_dir, store))
 
 
-def hours_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.hours_by_tag(current_time_entries(spark, tables_dir))
+def hours_by_tag(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return R.hours_by_tag(current_time_entries(spark, tables_dir, store))
 
 
-def unmatched_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unmatched_emails(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     t = landing(spark, tables_dir)
-    return R.unmatched_emails(current_time_entries(spark, tables_dir), build_person_lookup(t.people))
+    return R.unmatched_emails(current_time_entries(spark, tables_dir, store), build_person_lookup(t.people))
 
 
-def unmatched_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unmatched_projects(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     t = landing(spark, tables_dir)
-    return R.unmatched_projects(current_time_entries(spark, tables_dir), t.projects)
+    return R.unmatched_projects(current_time_entries(spark, tables_dir, store), t.projects)
 
 
-def approx_distinct_users_by_project_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.approx_distinct_users_by_project_month(current_time_entries(spark, tables_dir))
+def approx_distinct_users_by_project_month(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return R.approx_distinct_users_by_project_month(current_time_entries(spark, tables_dir, store))
 
 
-def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.approx_duration_quantiles(current_time_entries(spark, tables_dir))
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return R.approx_duration_quantiles(current_time_entries(spark, tables_dir, store))
 
 
-def realization_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+def realization_by_project(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Billed amounts against billable hours at standard rates, per planning project."""
-    people, roles = current_feed(spark, tables_dir, "people"), current_feed(spark, tables_dir, "roles")
-    return R.realization_by_project(current_time_entries(spark, tables_dir), people, roles)
+    people, roles = current_feed(spark, tables_dir, "people", store), current_feed(spark, tables_dir, "roles", store)
+    return R.realization_by_project(current_time_entries(spark, tables_dir, store), people, roles)
 
 
 def month_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:

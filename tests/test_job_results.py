@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 import small_landing
 from small_landing import FRIDAY, MONDAY, TUESDAY, day, instant
-from syncframe.jobs import collections, entries, planning, quality, reports, sync
+from syncframe.jobs import collections, common, entries, planning, quality, reports, sync
+from syncframe.session import run_dir
+from syncframe.sinks.tables import TableStore
 
 JUNE = day("2025-06-01")
 PULLS = (day("2025-06-16"), day("2025-07-01"))
@@ -71,6 +73,24 @@ def test_job(spark, landed, job):
     assert {tuple(r) for r in rows} == EXPECTED[job] and len(rows) == len(EXPECTED[job])
 
 
+@pytest.fixture(scope="module")
+def targets(spark, landed):
+    store = TableStore(spark, run_dir(spark, "stored-targets"))
+    store.write("time_entries", common.current_time_entries(spark, landed))
+    for feed in ("people", "projects", "assignments", "time_offs", "holidays"):
+        store.write(feed, common.current_feed(spark, landed, feed))
+    return store
+
+
+STORED = [reports.budget_burn_by_project, reports.approx_duration_quantiles, reports.approx_distinct_users_by_project_month,
+          planning.hours_on_time_off, planning.entries_without_assignment, planning.overbooked_person_days]
+
+
+@pytest.mark.parametrize("job", STORED, ids=lambda job: job.__name__)
+def test_reports_on_stored_targets_need_no_landings(spark, tmp_path, targets, job):
+    assert {tuple(r) for r in job(spark, str(tmp_path / "missing"), store=targets).collect()} == EXPECTED[job]
+
+
 def test_entries_are_linked_as_typed(spark, landed):
     links = entries.flatten_and_link_entries(spark, landed).select("entry_id", "plan_person_id", "plan_project_id")
     assert {tuple(r) for r in links.collect()} == {("e1", 1, 10), ("e2", None, None), ("e3", 1, None), ("e4", 1, 10)}
