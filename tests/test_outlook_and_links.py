@@ -118,3 +118,15 @@ def test_planted_outliers_are_flagged_and_ordinary_entries_are_not(spark):
     ).selectExpr("*", "timestamp(start) as start_time")
     found = sorted((r.entry_id, r.reason) for r in anomalous_entries(entries).collect())
     assert found == [("bob-long", "duration"), ("cy-long", "duration"), ("dear", "amount_rate"), ("long", "duration"), ("new-long", "duration"), ("night", "time_of_day")]
+
+
+def test_groups_of_mostly_empty_entries_leave_the_judgement_to_larger_ones(spark):
+    from syncframe.operators.anomalies import anomalous_entries
+
+    # Made-up entries: Dee's timer mostly stops at once, so that only the others' entries tell what is long.
+    rows = [(f"d{i}", "dee", "p", 0) for i in range(12)] + [("long", "dee", "p", 90 * 3600), ("fine", "dee", "p", 7 * 3600)]
+    rows += [(f"a{i}", "ann", "p", (7 + i % 2) * 3600) for i in range(40)]
+    entries = spark.createDataFrame(rows, "entry_id string, user_id string, project_id string, duration_seconds long").selectExpr(
+        "*", "timestamp'2025-03-03 09:00:00' as start_time", "0.0d as billable_amount"
+    )
+    assert [(r.entry_id, r.reason) for r in anomalous_entries(entries).collect()] == [("long", "duration")]
