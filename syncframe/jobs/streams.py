@@ -10,19 +10,23 @@ from syncframe.sinks.tables import TableStore
 from syncframe.streaming import pages, upsert
 
 
+def _landed(tables_dir: str, table: str) -> str:
+    """The landed table, a file or a folder of files; a stream takes a single file only from a pattern."""
+    return f"{tables_dir}/{{{table}.parquet}}"
+
+
 def stream_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed report rows into the time-entry target; equals the replayed sync."""
     t = landing(spark, tables_dir)
     root = run_dir(spark, "time-entries-stream")
     return upsert.stream_time_entries(
         spark,
-        tables_dir,
+        _landed(tables_dir, "time_entries"),
         t.people,
         t.projects,
         TableStore(spark, root),
         f"{root}/_checkpoints/time_entries",
         RUN_CLOCK,
-        file_glob="time_entries.parquet",
     )
 
 
@@ -31,6 +35,5 @@ def stream_collection_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing(spark, tables_dir)
     root = run_dir(spark, "collections-stream")
     return pages.stream_collection_pages(
-        spark, tables_dir, TableStore(spark, root), f"{root}/_checkpoints/collection_pages",
-        file_glob="collection_pages.parquet",
+        spark, _landed(tables_dir, "collection_pages"), TableStore(spark, root), f"{root}/_checkpoints/collection_pages"
     )

@@ -4,8 +4,9 @@ import uuid
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+import small_landing
 from compare import rows_of_spark
-from syncframe.jobs import common, sync
+from syncframe.jobs import common, streams, sync
 from syncframe.jobs.common import RUN_CLOCK
 from syncframe.session import run_dir
 from syncframe.sinks.tables import TableStore
@@ -57,3 +58,8 @@ def test_stream_restart_and_replay_converge_to_the_sync(spark, sf_small):
     got = rows_of_spark(run())
     assert got == rows_of_spark(common.current_time_entries(spark, sf_small))
 
+
+def test_streams_read_tables_that_landed_in_several_files(spark, tmp_path):
+    folder = small_landing.land(spark, tmp_path)
+    assert rows_of_spark(streams.stream_time_entries(spark, folder)) == rows_of_spark(common.current_time_entries(spark, folder))
+    assert {(r.collection, r.id) for r in streams.stream_collection_pages(spark, folder).collect()} == {("clients", i) for i in (1, 2, 3)}
