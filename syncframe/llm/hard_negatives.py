@@ -15,7 +15,9 @@ from syncframe.llm.storage import stored
 from syncframe.llm.vector_search import integer_vector
 
 #: Vectors of one pack and anchors of one group; each pack meets each group once.
-PACK, ANCHORS = 4096, 1024
+PACK, ANCHORS = 4096, 8192
+#: Packs that share one copy of a group of anchors, where there are enough of them to keep all tasks busy.
+BAND, FEWEST_BANDS = 16, 64
 #: Dimensions that are read between two looks at the candidates.
 STEP = 8
 
@@ -117,8 +119,12 @@ def _meet(batches: Iterator[pa.RecordBatch], k: int, shares: tuple[int, int] | N
 
 
 def _best_in_packs(packs: DataFrame, anchors: DataFrame, slots: int, k: int, shares: tuple[int, int] | None) -> DataFrame:
-    """Let every pack meet every group of anchors; each pair is a row of bounded size, dealt out by both numbers."""
-    groups = anchors.count() // ANCHORS + 1
+    """Let every pack meet every group of anchors, on a grid of tasks.
+
+    Both sides are copied for the grid, so they are shuffled whatever their size
+    was before: as a broadcast, all copies would pass through the driver.
+    """
+    groups, bands = anchors.count() // ANCHORS + 1, min(slots, FEWEST_BANDS + slots // BAND)
     grouped = anchors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("part")).agg(
         F.collect_list(F.struct(*anchors.columns)).alias("anchors")
     )
@@ -126,7 +132,11 @@ def _best_in_packs(packs: DataFrame, anchors: DataFrame, slots: int, k: int, sha
     def each(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
 
-    pairs = packs.withColumn("part", each(groups)).join(grouped.withColumn("slot", each(slots)), ["slot", "part"])
+    cell = ["band", "part"]
+    # A cell takes long for its size, so tasks are not merged by size.
+    tasks = min(2 * bands * groups, 4096)
+    copies = packs.withColumn("band", F.col("slot") % bands).withColumn("part", each(groups)).repartition(tasks, *cell)
+    pairs = copies.hint("merge").join(grouped.withColumn("band", each(bands)).repartition(tasks, *cell), cell)
     return pairs.select("dims", "ids", "labels", "columns", "anchors").mapInArrow(partial(_meet, k=k, shares=shares), FOUND)
 
 

@@ -17,8 +17,8 @@ from syncframe.llm.storage import stored
 BLOCK = 128
 #: Vectors that are packed into one row, and queries that meet them there together.
 PACK, QUERIES = 8192, 2048
-#: Packs that one group of queries visits in one task.
-BAND = 16
+#: Packs that one group of queries visits in one task, where there are enough of them to keep all tasks busy.
+BAND, FEWEST_BANDS = 16, 64
 
 PACK_SCHEMA = "dims int, ids binary, vectors binary"
 FOUND_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
@@ -130,7 +130,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     packs = vectors.where("vector is not null").select("vec_id", "vector").mapInArrow(_packed, PACK_SCHEMA)
     packs = stored(packs, "vector-packs")
     wanted = queries.where("vector is not null").select("vec_id", "vector")
-    groups, bands = wanted.count() // QUERIES + 1, packs.count() // BAND + 1
+    groups, count = wanted.count() // QUERIES + 1, packs.count()
+    bands = min(count + 1, FEWEST_BANDS + count // BAND)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
     asked = (
         wanted.groupBy(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).alias("group"))
@@ -138,7 +139,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
         .withColumn("band", every(bands))
     )
     meeting = packs.withColumn("band", F.pmod(F.xxhash64("ids"), F.lit(bands))).withColumn("group", every(groups))
-    found = meeting.join(asked, ["band", "group"]).select(*packs.columns, "queries").mapInArrow(partial(_search, k=k), FOUND_SCHEMA)
+    # Merged, since a broadcast would take all copies of one side through the driver. A cell of the
+    # grid takes long for its size, so tasks are not merged by size.
+    cell, tasks = ["band", "group"], min(2 * bands * groups, 4096)
+    pairs = meeting.repartition(tasks, *cell).hint("merge").join(asked.repartition(tasks, *cell), cell)
+    found = pairs.select(*packs.columns, "queries").mapInArrow(partial(_search, k=k), FOUND_SCHEMA)
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

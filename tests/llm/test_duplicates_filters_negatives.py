@@ -149,3 +149,17 @@ def test_hard_negatives_match_all_products(spark, monkeypatch):
             expected |= {(a, p, rank, i, -s, -t) for rank, (t, i) in enumerate(below, 1)}
     assert found == expected and len(found) > 40
     assert negatives.hard_negatives(table.limit(0), table, 3, 4).count() == 0
+
+
+def test_copies_of_vectors_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "PACK", 20)
+    monkeypatch.setattr(negatives, "ANCHORS", 5)
+    rows = [(i, i % 3, [i % 7, i % 11]) for i in range(200)]
+    vectors = spark.createDataFrame(rows, "vec_id long, label int, vector array<long>")
+    packs = vectors.withColumn("slot", F.col("vec_id") % 10).groupBy("slot").applyInArrow(
+        negatives._packed, "slot bigint, dims int, ids binary, labels binary, columns binary"
+    )
+    met = negatives._best_in_packs(packs, vectors.where("vec_id % 10 = 0"), 10, 3, None)
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert met.count() == 20 * 10 * 3
