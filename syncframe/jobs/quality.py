@@ -15,7 +15,7 @@ from syncframe.operators.dedup import duplicate_positions as repeat_positions
 from syncframe.operators.dedup import duplicate_stats as dup_stats
 from syncframe.operators.dedup import top_one
 from syncframe.operators.entries import flatten_entries, link_entries
-from syncframe.operators.model import score, train
+from syncframe.operators.model import LEVELS, score, train
 from syncframe.plans.time_entries import dated_lookups, with_pull_date
 from syncframe.session import run_dir
 from syncframe.sinks.tables import TableStore
@@ -312,6 +312,9 @@ WHERE first_seen - start_date > 16
 def predict_billable_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the missing billable flag of current entries; ids ending in 'f' are held out from training."""
     cur = _latest_pull_rows(_rows(spark, tables_dir)).where(C.entry_key_or_null().isNotNull())
+    # Stored, since each level of the model and the scoring read the current entries.
+    store = TableStore(spark, run_dir(spark, "billable-flag"))
+    cur = store.write("_current_entries", cur.select("entry_id", "billable", *LEVELS))
     held = F.col("entry_id").endswith("f")
     labelled = cur.where(F.col("billable").isNotNull())
     model = train(labelled.where(~held))

@@ -23,3 +23,9 @@ def test_the_change_log_deals_out_entries_once(spark, tmp_path):
     assert sorted((r.entry_id, r.pull_id, r.change) for r in log.collect()) == [
         ("e1", 1, "inserted"), ("e1", 2, "updated"), ("e2", 1, "inserted"), ("e3", 1, "inserted"), ("e4", 2, "inserted")
     ]
+
+
+def test_current_entries_are_worked_out_once_for_the_flag_model(spark, tmp_path):
+    predicted = quality.predict_billable_flag(spark, small_landing.land(spark, tmp_path))
+    assert "Window" not in _plan(predicted)
+    assert [(r.entry_id, r.held_out, r.predicted) for r in predicted.collect()] == [("e2", False, False)]
