@@ -3,7 +3,7 @@ import uuid
 
 import pytest
 
-from syncframe.operators.merge import SchemaDrift, merge_classes, merge_upsert, refresh_rows
+from syncframe.operators.merge import SchemaDrift, merge_classes, merge_upsert, refresh_rows, untouched_rows
 from syncframe.plans.sync import apply_pull, compact_table, work_month
 from syncframe.session import run_dir
 from syncframe.sinks.tables import TableStore
@@ -142,3 +142,21 @@ def test_nested_columns_widen_by_element_and_field(spark):
     # Going back, values of the former types still fit.
     again = {r.id: r for r in merge_upsert(merged, target, "id", conform=True).collect()}
     assert again == rows
+
+
+def test_an_upsert_keeps_its_untouched_rows_without_shuffling_the_target(spark):
+    store = _store(spark)
+    target = store.write("t", spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (None, "d")], "id long, v string"))
+    staged = store.write("s", spark.createDataFrame([(1, "x"), (3, "y"), (None, "z")], "id long, v string"))
+    kept = untouched_rows(target, staged, "id")
+    assert _rows(kept) == [(2, "b"), (None, "c"), (None, "d")]
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pulls_into_parts_write_staged_rows_beside_the_kept_ones(spark):
+    store, columns = _store(spark), "id long, date date, v string"
+    january, march = dt.date(2025, 1, 5), dt.date(2025, 3, 5)
+    for rows in ([(1, january, "a"), (2, january, "b"), (3, march, "c")], [(1, march, "moved"), (4, january, None)]):
+        apply_pull(store, "t", spark.createDataFrame(rows, columns), "id", part=work_month())
+    assert _rows(store.read("t")) == [(1, march, "moved"), (2, january, "b"), (3, march, "c"), (4, january, None)]
+    assert sorted(store.parts("t")) == ["2025-01", "2025-03"]
