@@ -15,6 +15,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
@@ -28,6 +29,8 @@ from pyspark.sql.datasource import (
     LessThan,
     LessThanOrEqual,
 )
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from syncframe.sources.landed import LANDING_COLUMNS, TIME_ENTRY
 
@@ -109,6 +112,13 @@ class _Part(InputPartition):
     """A collection or a work date."""
 
 
+def page_by_page(pages: Iterator[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    """Each page as a batch of its own, so that a task holds one page, however many its collection or date has."""
+    fields = to_arrow_schema(schema)
+    for page in pages:
+        yield pa.RecordBatch.from_arrays([pa.array([value], f.type) for value, f in zip(page, fields)], schema=fields)
+
+
 def _loaded(spark: SparkSession, source: type[DataSource]) -> DataFrame:
     spark.dataSource.register(source)
     return spark.read.format(source.name()).load()
@@ -120,11 +130,14 @@ def live_collections(
     """The cursor pages of several collections, each read by a task of its own."""
 
     class Reader(DataSourceReader):
+        def __init__(self, schema):
+            self.schema = schema
+
         def partitions(self):
             return [_Part(name) for name in collections]
 
         def read(self, partition):
-            return follow_cursors(fetch, partition.value, wait)
+            return page_by_page(follow_cursors(fetch, partition.value, wait), self.schema)
 
     class Pages(DataSource):
         @classmethod
@@ -135,7 +148,7 @@ def live_collections(
             return "collection string, page int, request_cursor string, body string, attempts int"
 
         def reader(self, schema):
-            return Reader()
+            return Reader(schema)
 
     return _loaded(spark, Pages)
 
@@ -172,8 +185,8 @@ def live_report(
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
 
     class Reader(DataSourceReader):
-        def __init__(self):
-            self.first, self.last = first, last
+        def __init__(self, schema):
+            self.schema, self.first, self.last = schema, first, last
 
         def pushFilters(self, filters):
             self.first, self.last, rest = _days(filters, self.first, self.last)
@@ -185,7 +198,9 @@ def live_report(
             return [_Part(self.first + dt.timedelta(days=i)) for i in range(days)] or [_Part(None)]
 
         def read(self, partition):
-            return iter(()) if partition.value is None else follow_numbers(fetch, feed, page_size, partition.value, wait)
+            if partition.value is None:
+                return iter(())
+            return page_by_page(follow_numbers(fetch, feed, page_size, partition.value, wait), self.schema)
 
     class Report(DataSource):
         @classmethod
@@ -196,7 +211,7 @@ def live_report(
             return "feed string, work_date date, page int, body string, attempts int"
 
         def reader(self, schema):
-            return Reader()
+            return Reader(schema)
 
     return _loaded(spark, Report)
 

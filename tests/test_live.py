@@ -7,12 +7,13 @@ import sys
 import pytest
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from syncframe.jobs.live import backfill_time_entries, fetch_live_pages
 from syncframe.session import run_dir
 from syncframe.sinks.tables import TableStore
 from syncframe.sources.landed import SCHEMAS
-from syncframe.sources.live import ATTEMPTS, LiveReadError, Request, fetch_page, live_report, report_entries
+from syncframe.sources.live import ATTEMPTS, LiveReadError, Request, fetch_page, follow_numbers, live_report, page_by_page, report_entries
 
 CLOCK = "2025-03-01T00:00:00Z"
 
@@ -76,6 +77,22 @@ def test_only_the_asked_dates_of_a_report_are_fetched(spark, tmp_path):
     assert report.where("work_date > date'2026-02-01'").isEmpty()
 
 
+def test_a_task_holds_one_page_at_a_time():
+    asked = []
+
+    def fetch(request):
+        asked.append(request.token)
+        return 200, json.dumps({"timeentries": [{"_id": request.token}] if int(request.token) < 4 else []})
+
+    schema = StructType.fromDDL("feed string, work_date date, page int, body string, attempts int")
+    batches = page_by_page(follow_numbers(fetch, "report", 1, dt.date(2025, 2, 1), no_wait), schema)
+    first = next(batches)
+    assert asked == ["1"] and first.to_pylist() == [
+        {"feed": "report", "work_date": dt.date(2025, 2, 1), "page": 1, "body": '{"timeentries": [{"_id": "1"}]}', "attempts": 1}
+    ]
+    assert [(b.num_rows, b["page"][0].as_py()) for b in batches] == [(1, 2), (1, 3)]
+
+
 def test_a_backfill_touches_only_its_dates(spark, tmp_path):
     report = live_report(spark, _service(tmp_path), "report", dt.date(2025, 1, 1), dt.date(2025, 12, 31), 2, no_wait)
     entries = report_entries(report).withColumns({"pull_id": F.lit(1), "pulled_at": F.to_timestamp(F.lit(CLOCK))})
