@@ -153,6 +153,25 @@ def test_an_upsert_keeps_its_untouched_rows_without_shuffling_the_target(spark):
     assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_untouched_rows_are_kept_without_shuffling_the_target(spark):
+    # Keys that do not compress, in more than one block of a file, with repeats and NULLs among them.
+    rows = spark.range(0, 70000, 1, 2).selectExpr("if(id % 1000 = 1, null, sha2(string(id div 2), 256)) as id", "id as v")
+    target = _store(spark).write("t", rows.coalesce(1))
+    staged = target.where("v % 7 = 0").select("id").distinct()
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, 100_000)
+    try:
+        kept = untouched_rows(target, staged, "id")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        found = sorted(r.v for r in kept.select("v").collect())
+    finally:
+        spark.conf.set(limit, before)
+    gone = {v // 2 for v in range(0, 70000, 7) if v % 1000 != 1}
+    assert found == [v for v in range(70000) if v % 1000 == 1 or v // 2 not in gone]
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_pulls_into_parts_write_staged_rows_beside_the_kept_ones(spark):
     store, columns = _store(spark), "id long, date date, v string"
     january, march = dt.date(2025, 1, 5), dt.date(2025, 3, 5)
