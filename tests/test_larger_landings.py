@@ -37,3 +37,18 @@ def test_entries_are_chosen_and_linked_without_a_shuffle(spark, tmp_path):
             assert {r.entry_id: r.plan_person_id for r in entries.collect()}["e1"] == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_following_cursors_reads_the_pages_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(cursor):
+        read.add(1)
+        return cursor
+
+    pages = [("c", 1, i, str(i) if i else None, str(i + 1)) for i in range(9)]
+    nodes = spark.createDataFrame(pages, "collection string, pull_id long, page_id long, request_cursor string, next_cursor string")
+    found = chain_positions(nodes.withColumn("next_cursor", counted("next_cursor")))
+    assert sorted((r.page_id, r.pos) for r in found.collect()) == [(i, i) for i in range(9)]
+    assert read.value <= 2 * len(pages)
