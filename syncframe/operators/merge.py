@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, NullType, NumericType, StructField, StructType
 
+from syncframe.operators.dedup import row_places, rows_at
 from syncframe.operators.entries import conform_to_schema
-from syncframe.session import stored
 
 
 class SchemaDrift(ValueError):
@@ -173,17 +173,9 @@ def merge_upsert(
 def untouched_rows(target: DataFrame, staging: DataFrame, key: str) -> DataFrame:
     """The rows of a target read from Parquet files that an upsert of ``staging`` leaves as they are.
 
-    They are found from the keys alone and stored as one bit for each row of a
-    file. So the marks stay small enough to broadcast where the keys would
-    not, and the target need not be shuffled.
+    They are found from the keys alone, so the target need not be shuffled.
     """
-    at = F.col("_metadata.row_index")
-    place = [F.col("_metadata.file_path").alias("_file"), F.bitmap_bucket_number(at).alias("_block"), F.bitmap_bit_position(at).alias("_bit")]
-    stays = target.select(key, *place).join(staging.select(key), key, "left_anti")
-    marks = stored(stays.groupBy("_file", "_block").agg(F.bitmap_construct_agg("_bit").alias("_marks")), "untouched-rows")
-    byte = F.conv(F.hex(F.substring("_marks", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = target.select("*", *place).join(marks, ["_file", "_block"])
-    return found.where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1).select(*target.columns)
+    return rows_at(target, target.select(key, *row_places()).join(staging.select(key), key, "left_anti"))
 
 
 def merge_classes(

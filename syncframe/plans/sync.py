@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncframe.operators.dedup import dedup_keep_latest, duplicate_stats, split_repeats, version_column
+from syncframe.operators.dedup import dedup_keep_latest, duplicate_stats, row_places, rows_at, split_repeats, version_column
 from syncframe.operators.merge import evolve_schema, merge_upsert, refresh_rows, untouched_rows
 from syncframe.plans.time_entries import ARRIVAL, first_per_pull, flat_with_arrival, measured_lookups
 from syncframe.operators.entries import FLAT_COLUMNS, link_entries
@@ -70,8 +70,11 @@ def compact_table(
     if stats is None or not stats["surplus"]:
         return False
     ties = tuple(c for c in tiebreak if c in table.columns)
-    kept = dedup_keep_latest(table, key, version, tiebreak=ties, keep_null_keys=keep_null_keys)
-    store.write(name, kept, unique_on=None if keep_null_keys else key)
+    version = version or version_column(table.columns, key)
+    # Chosen by these columns alone; the rows themselves are only read and written.
+    rows = table.select(*dict.fromkeys([key, version, *ties]), *row_places())
+    kept = dedup_keep_latest(rows, key, version, tiebreak=ties, keep_null_keys=keep_null_keys)
+    store.write(name, rows_at(table, kept), unique_on=None if keep_null_keys else key)
     store.release_superseded(name)
     return True
 

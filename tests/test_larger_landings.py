@@ -23,6 +23,16 @@ def _store(spark):
     return TableStore(spark, run_dir(spark, "test-" + uuid.uuid4().hex[:6]))
 
 
+def test_compaction_shuffles_no_other_columns_than_it_chooses_by(spark, monkeypatch):
+    store, plans = _store(spark), []
+    store.write("t", spark.sql("select id % 3 as k, id as updatedAt, repeat('x', 9) as note from range(10) union all select null, 1, 'no key'"))
+    write = TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda self, name, df, **more: plans.append(_plan(df)) or write(self, name, df, **more))
+    assert S.compact_table(store, "t", "k", "updatedAt", tiebreak=(), keep_null_keys=True)
+    assert "hashpartitioning" not in plans[0]
+    assert sorted(map(tuple, store.read("t").collect()), key=str) == [(0, 9, "x" * 9), (1, 7, "x" * 9), (2, 8, "x" * 9), (None, 1, "no key")]
+
+
 def test_entries_are_chosen_and_linked_without_a_shuffle(spark, tmp_path):
     landing = Landing(spark, small_landing.land(spark, tmp_path))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
