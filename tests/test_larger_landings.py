@@ -49,6 +49,13 @@ def test_entries_are_chosen_and_linked_without_a_shuffle(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_entries_of_several_runs_are_chosen_before_their_columns_are_read(spark, tmp_path):
+    landing = Landing(spark, small_landing.land(spark, tmp_path))
+    entries = Feeds(spark, landing, _store(spark), "2025-07-01T00:00:00Z").entries_of(S.pull_dates(landing.time_entries))
+    assert "hashpartitioning" not in _plan(entries)
+    assert sorted((r.entry_id, r.duration_seconds) for r in entries.collect()) == [("e1", 5400), ("e2", 7200), ("e3", 1800), ("e4", 3600)]
+
+
 def test_following_cursors_reads_the_pages_once(spark):
     read = spark.sparkContext.accumulator(0)
 
