@@ -49,6 +49,23 @@ def test_entries_are_chosen_and_linked_without_a_shuffle(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_a_full_refresh_neither_shuffles_nor_sorts_the_rows_it_writes(spark, monkeypatch):
+    tune(spark)
+    store, moved = _store(spark), []
+    write = TableStore.write_parts
+
+    def noted(self, name, df, part, replaced=None, unique_on=None, more=None):
+        moved.append(df.count())
+        return write(self, name, df, part, replaced, unique_on, more)
+
+    monkeypatch.setattr(TableStore, "write_parts", noted)
+    first = spark.sql("select cast(id as string) as k, date_add(date'2025-01-01', cast(id as int) * 20) as date, 1 as old from range(5)")
+    S.apply_pull(store, "t", first, "k", part=S.work_month())
+    S.apply_pull(store, "t", first.where("k > '2'").select("k", "date", F.lit(2).alias("new")), "k", full_refresh=True, part=S.work_month())
+    assert moved == [0, 0] and int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
+    assert sorted((r.k, r.old, r.new) for r in store.read("t").collect()) == [("3", None, 2), ("4", None, 2)]
+
+
 def test_entries_of_several_runs_are_chosen_before_their_columns_are_read(spark, tmp_path):
     landing = Landing(spark, small_landing.land(spark, tmp_path))
     entries = Feeds(spark, landing, _store(spark), "2025-07-01T00:00:00Z").entries_of(S.pull_dates(landing.time_entries))
