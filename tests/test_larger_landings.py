@@ -23,6 +23,16 @@ def _store(spark):
     return TableStore(spark, run_dir(spark, "test-" + uuid.uuid4().hex[:6]))
 
 
+def test_records_of_one_page_are_dealt_over_many_files(spark, tmp_path):
+    records = [{"id": i, "name": f"client {i}"} for i in range(400)]
+    page = small_landing.clients(100, small_landing.FIRST, records)
+    landed = spark.createDataFrame([tuple(page[n] for n in COLLECTION_PAGES.names)], COLLECTION_PAGES)
+    landed.write.parquet(f"{tmp_path}/collection_pages.parquet")
+    scanned = collections._scanned(spark, str(tmp_path), _store(spark))
+    assert len(scanned.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(json.loads(r.record)["id"] for r in scanned.collect()) == list(range(400))
+
+
 def test_compaction_shuffles_no_other_columns_than_it_chooses_by(spark, monkeypatch):
     store, plans = _store(spark), []
     store.write("t", spark.sql("select id % 3 as k, id as updatedAt, repeat('x', 9) as note from range(10) union all select null, 1, 'no key'"))
