@@ -96,3 +96,10 @@ def test_following_cursors_reads_the_pages_once(spark):
     found = chain_positions(nodes.withColumn("next_cursor", counted("next_cursor")))
     assert sorted((r.page_id, r.pos) for r in found.collect()) == [(i, i) for i in range(9)]
     assert read.value <= 2 * len(pages)
+
+
+def test_stored_chains_are_dealt_over_files(spark, tmp_path):
+    landing = Landing(spark, small_landing.land(spark, tmp_path))
+    scan = Scan(Feeds(spark, landing, _store(spark), "2025-07-01T00:00:00Z"), pull_order(landing.collection_pages), "test", together=True)
+    assert len(scan.chain.inputFiles()) > 1
+    assert sorted(r.id for r in scan.records.collect()) == [1, 2, 2, 3]
